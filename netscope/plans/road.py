@@ -193,3 +193,4 @@ def top_congested_links(spark: SparkSession, data_dir: str, mode: str = "pv",
     ranked = top_k(per_link, ["scenario", "region"],
                    [F.col("vc_mean").desc(), F.col("link_id").asc()], k, spread=["link_id"])
     return ranked.select("scenario", "region", F.col("rank").cast("int"), "link_id", "vc_mean")
+

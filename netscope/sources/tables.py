@@ -115,7 +115,7 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _bind(raw: DataFrame, spec: TableSpec, source: str) -> DataFrame:
+def _bind(raw: DataFrame, spec: TableSpec, source: str, keep: Iterable[str] = ()) -> DataFrame:
     present = {c.lower(): c for c in raw.columns}
     missing = [c for c, _ in spec.required if c.lower() not in present]
     if missing:
@@ -133,12 +133,17 @@ def _bind(raw: DataFrame, spec: TableSpec, source: str) -> DataFrame:
             msg = _sql_text(f"{spec.name}: null {name}")
             c = f"CASE WHEN {c} IS NULL THEN raise_error({msg}) ELSE {c} END"
         exprs.append(f"{c} AS {_quote(name)}")
+    exprs += [_quote(k) for k in keep]
     return raw.selectExpr(*exprs)
 
 
-def bind_table(raw: DataFrame, spec: TableSpec, source: str | None = None) -> DataFrame:
-    """Bind an already-loaded DataFrame to ``spec``: by name, typed, cleaned and checked."""
-    return _bind(raw, spec, source or spec.name)
+def bind_table(raw: DataFrame, spec: TableSpec, source: str | None = None,
+               keep: Iterable[str] = ()) -> DataFrame:
+    """Bind an already-loaded DataFrame to ``spec``: by name, typed, cleaned and checked.
+
+    Columns named in ``keep`` are passed through unchanged after the declared ones.
+    """
+    return _bind(raw, spec, source or spec.name, keep)
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec,
