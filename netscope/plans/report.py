@@ -27,16 +27,21 @@ KEYS = ["Group", "Boundaries", "Region", "Metric", "Time Period", "Mode"]
 PV_GROUP = "Assignment (Private Vehicle)"
 
 
-def _row(group, metric, period, mode, value):
-    return F.struct(F.lit(group).alias("Group") if isinstance(group, str) else group.alias("Group"),
-                    (F.lit(metric) if isinstance(metric, str) else metric).alias("Metric"),
-                    period.alias("Time Period"), mode.alias("Mode"),
-                    value.cast("double").alias("value"))
+def _row(group, metric, period, mode, value, keep=None):
+    """One labelled metric as a struct; ``keep`` says whether the source row emits it."""
+    lit = lambda v: F.lit(v) if isinstance(v, str) else v
+    fields = [lit(group).alias("Group"), lit(metric).alias("Metric"),
+              period.alias("Time Period"), mode.alias("Mode"), value.cast("double").alias("value")]
+    if keep is not None:
+        fields.append(keep.alias("keep"))
+    return F.struct(*fields)
 
 
 def _labelled(df: DataFrame, rows) -> DataFrame:
     out = df.select("scenario", F.col("boundary").alias("Boundaries"),
                     F.col("region").alias("Region"), F.inline(F.array(*rows)))
+    if "keep" in out.columns:
+        out = out.filter("keep")
     return out.select("scenario", *KEYS, "value")
 
 
@@ -46,50 +51,55 @@ def _cap(t: float) -> str:
 
 
 def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Road and transit indicators as labelled metric rows, from one link aggregation."""
+    """Road and transit indicators as labelled metric rows, from one link aggregation.
+
+    Every aggregated row is labelled in a single pass: each candidate label carries
+    a ``keep`` flag (road labels for road modes, transit labels for transit modes),
+    so the aggregation is computed once.
+    """
     modes = list(cfg.road_modes) + list(cfg.transit_modes)
     t = link_totals(spark, data_dir, modes, cfg, with_times=True, with_passengers=True)
     null = F.lit(None).cast("string")
     freight = F.col("mode") == "freight"
     period, mode = F.col("period"), F.col("mode")
+    is_road = F.col("mode").isin(list(cfg.road_modes))
+    is_transit = F.col("mode").isin(list(cfg.transit_modes))
+
+    def pv(metric, value):
+        return _row(PV_GROUP, metric, period, mode, value, is_road)
 
-    road_rows = [
-        _row(PV_GROUP, F.when(freight, "Freight Kilometers Travelled")
-             .otherwise("Vehicle Kilometers Travelled"), period, mode, F.col("vkt")),
-        _row(PV_GROUP, F.when(freight, "Freight Hours Travelled")
-             .otherwise("Vehicle Hours Travelled"), period, mode, F.col("vht")),
+    rows = [
+        pv(F.when(freight, "Freight Kilometers Travelled").otherwise("Vehicle Kilometers Travelled"),
+           F.col("vkt")),
+        pv(F.when(freight, "Freight Hours Travelled").otherwise("Vehicle Hours Travelled"),
+           F.col("vht")),
     ]
     for i, th in enumerate(cfg.thresholds):
         c = _cap(th)
-        road_rows += [
-            _row(PV_GROUP,
-                 F.when(freight, f"% of congested Freight Kilometers Travelled (> {c}% cap).")
-                 .otherwise(f"% of Vehicles Kilometers Travelled (> {c}% cap)."),
-                 period, mode, share(F.col(f"c{i}_vkt"), F.col("vkt"), F.col("pairs"), F.col(f"c{i}_pairs"))),
-            _row(PV_GROUP,
-                 F.when(freight, f"% of congested Freight Hours Travelled (> {c}% cap).")
-                 .otherwise(f"% of Vehicles Hours Travelled (> {c}% cap)."),
-                 period, mode, share(F.col(f"c{i}_vht"), F.col("vht"), F.col("pairs"), F.col(f"c{i}_pairs"))),
-            _row(PV_GROUP, f"% of Road Km. (> {c}% cap).", period, mode,
-                 share(F.col(f"c{i}_length"), F.col("length"), F.col("pairs"), F.col(f"c{i}_pairs"))),
+        congested = F.col(f"c{i}_pairs")
+        rows += [
+            pv(F.when(freight, f"% of congested Freight Kilometers Travelled (> {c}% cap).")
+               .otherwise(f"% of Vehicles Kilometers Travelled (> {c}% cap)."),
+               share(F.col(f"c{i}_vkt"), F.col("vkt"), F.col("pairs"), congested)),
+            pv(F.when(freight, f"% of congested Freight Hours Travelled (> {c}% cap).")
+               .otherwise(f"% of Vehicles Hours Travelled (> {c}% cap)."),
+               share(F.col(f"c{i}_vht"), F.col("vht"), F.col("pairs"), congested)),
+            pv(f"% of Road Km. (> {c}% cap).",
+               share(F.col(f"c{i}_length"), F.col("length"), F.col("pairs"), congested)),
         ]
-    road = _labelled(t.filter(F.col("mode").isin(list(cfg.road_modes))), road_rows)
-
     # Road and lane km have no period or mode; they come from the first road mode only,
     # so the key stays unique when several road modes are reported.
-    size = _labelled(
-        t.filter((F.col("mode") == cfg.road_modes[0]) & (F.col("period") == cfg.period_names[0])),
-        [_row(PV_GROUP, "Road Kilometers", null, null, F.col("length") / 1000.0),
-         _row(PV_GROUP, "Lane Kilometers", null, null, F.col("lane_m") / 1000.0)])
-
+    sized = (F.col("mode") == cfg.road_modes[0]) & (F.col("period") == cfg.period_names[0])
+    rows += [
+        _row(PV_GROUP, "Road Kilometers", null, null, F.col("length") / 1000.0, sized),
+        _row(PV_GROUP, "Lane Kilometers", null, null, F.col("lane_m") / 1000.0, sized),
+    ]
     group = F.concat(F.lit("Assignment ("), F.col("mode"), F.lit(")"))
-    transit = _labelled(
-        t.filter(F.col("mode").isin(list(cfg.transit_modes))),
-        [_row(group, "Service Kilometers Travelled", period, mode, F.col("vkt")),
-         _row(group, "Service Hours Travelled", period, mode, F.col("vht")),
-         _row(group, "Passengers Kilometers Travelled", period, mode, F.col("pkt")),
-         _row(group, "Passengers Hours Travelled", period, mode, F.col("pht"))])
-    return road.unionByName(size).unionByName(transit)
+    for metric, col in (("Service Kilometers Travelled", "vkt"), ("Service Hours Travelled", "vht"),
+                        ("Passengers Kilometers Travelled", "pkt"),
+                        ("Passengers Hours Travelled", "pht")):
+        rows.append(_row(group, metric, period, mode, F.col(col), is_transit))
+    return _labelled(t, rows)
 
 
 def trip_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -116,22 +126,22 @@ def trip_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT
 
 
 def demographic_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Population, households, enrolments and employment as labelled metric rows."""
+    """Population, households, enrolments and employment as labelled metric rows.
+
+    Households are reported for every region that has persons or households; the
+    other counts only for the regions of persons.
+    """
     t = demographic_counts(spark, data_dir, cfg, with_households=True)
     null = F.lit(None).cast("string")
     in_persons = F.col("in_persons") == 1
     rows = [
-        F.struct(F.lit("Demographics").alias("Group"), F.lit(metric).alias("Metric"),
-                 null.alias("Time Period"), null.alias("Mode"),
-                 F.col(col).cast("double").alias("value"),
-                 (F.lit(True) if metric == "Households" else in_persons).alias("keep"))
+        _row("Demographics", metric, null, null, F.col(col),
+             F.lit(True) if metric == "Households" else in_persons)
         for metric, col in (("Population", "population"), ("Households", "households"),
                             ("School Enrolments", "school"),
                             ("University Enrolments", "tertiary"), ("Employments", "employed"))
     ]
-    out = t.select("scenario", F.col("boundary").alias("Boundaries"), F.col("region").alias("Region"),
-                   F.inline(F.array(*rows)))
-    return out.filter("keep").select("scenario", *KEYS, "value")
+    return _labelled(t, rows)
 
 
 def metric_table(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from netscope.config import DEFAULT, HOURS, ReportConfig, hour_column
 from netscope.functions.links import period_mean_ratio
 from netscope.operators.rank import top_k
+from netscope.plans import sqlparts
 from netscope.plans.network import (link_totals, load_pairs, period_rows_sql, share,
                                     with_hour_ratios)
 from netscope.sources import tables
@@ -194,3 +195,130 @@ def top_congested_links(spark: SparkSession, data_dir: str, mode: str = "pv",
                    [F.col("vc_mean").desc(), F.col("link_id").asc()], k, spread=["link_id"])
     return ranked.select("scenario", "region", F.col("rank").cast("int"), "link_id", "vc_mean")
 
+
+
+# DuckDB statements stating what the reports above return (mode pv, default
+# periods and thresholds), over the input tables registered as views. They join
+# row by row, as the definitions read, instead of pre-aggregating.
+
+_LINKS = f"""
+net AS (
+  SELECT scenario, id, CASE WHEN isnan(length) THEN NULL ELSE length END AS length,
+         CASE WHEN isnan(lanes) THEN NULL ELSE lanes END AS lanes,
+         CASE WHEN isnan(capacity) THEN NULL ELSE capacity END AS capacity,
+         regional_council, sa2
+  FROM link_table),
+vol AS (SELECT scenario, mode, link_id, {sqlparts.clean_hours()} FROM link_volumes),
+tim AS (SELECT scenario, mode, link_id, {sqlparts.clean_hours()} FROM link_times),
+pairs AS (
+  SELECT row_number() OVER () AS pair_id, n.scenario, v.mode, v.link_id, n.length, n.lanes,
+         n.capacity, n.regional_council, n.sa2, v.* EXCLUDE (scenario, mode, link_id)
+  FROM net n JOIN vol v ON n.scenario = v.scenario AND n.id = v.link_id),
+pair_periods AS (
+  SELECT p.*, per.period,
+         {sqlparts.period_case(lambda h: h)} * length / 1000 AS vkt,
+         ({sqlparts.period_case(lambda h: sqlparts.ratio(h, 'capacity'))}) / {sqlparts.period_hours_case()} AS vc
+  FROM pairs p CROSS JOIN {sqlparts.PERIOD_VALUES}),
+pair_hours AS (
+  SELECT p.pair_id, per.period,
+         sum({sqlparts.period_case(lambda h: f'p.{h} * t.{h}')}) / 3600 AS vht
+  FROM pairs p LEFT JOIN tim t ON t.scenario = p.scenario AND t.mode = p.mode AND t.link_id = p.link_id
+  CROSS JOIN {sqlparts.PERIOD_VALUES}
+  GROUP BY p.pair_id, per.period),
+measured AS (
+  SELECT pp.*, ph.vht FROM pair_periods pp JOIN pair_hours ph USING (pair_id, period)),
+domain AS (
+  SELECT DISTINCT n.scenario, b.boundary, {sqlparts.boundary_region('n.')} AS region
+  FROM link_table n CROSS JOIN {sqlparts.BOUNDARY_VALUES})"""
+
+_BY_REGION = f"""
+by_region AS (
+  SELECT m.scenario, b.boundary, {sqlparts.boundary_region('m.')} AS region, m.period, th.threshold,
+         sum(m.vkt) AS vkt, sum(m.vht) AS vht, sum(m.length) AS length,
+         sum(m.length * coalesce(m.lanes, 0)) AS lane_m, count(*) AS pairs,
+         sum(CASE WHEN m.vc > th.threshold THEN 1 ELSE 0 END) AS hot_pairs,
+         sum(CASE WHEN m.vc > th.threshold THEN m.vkt ELSE 0 END) AS hot_vkt,
+         sum(CASE WHEN m.vc > th.threshold THEN m.vht ELSE 0 END) AS hot_vht,
+         sum(CASE WHEN m.vc > th.threshold THEN m.length ELSE 0 END) AS hot_length
+  FROM measured m CROSS JOIN {sqlparts.BOUNDARY_VALUES} CROSS JOIN (VALUES (0.8::DOUBLE), (1.0::DOUBLE)) AS th(threshold)
+  WHERE m.mode = 'pv'
+  GROUP BY ALL),
+filled AS (
+  SELECT d.scenario, d.boundary, d.region, per.period, th.threshold, a.* EXCLUDE (scenario, boundary, region, period, threshold)
+  FROM domain d CROSS JOIN {sqlparts.PERIOD_VALUES} CROSS JOIN (VALUES (0.8::DOUBLE), (1.0::DOUBLE)) AS th(threshold)
+  LEFT JOIN by_region a ON a.scenario = d.scenario AND a.boundary = d.boundary
+       AND a.region = d.region AND a.period = per.period AND a.threshold = th.threshold)"""
+
+
+def _region_sql(value: str, with_threshold: bool = False, period: bool = True,
+                mode_col: bool = False) -> str:
+    cols = ["scenario"] + (["'pv' AS mode"] if mode_col else []) + ["boundary", "region"]
+    cols += (["period"] if period else []) + (["threshold"] if with_threshold else [])
+    where = "" if with_threshold else "WHERE threshold = 0.8"
+    if not period:
+        where += " AND period = 'AM'"
+    return (f"WITH {_LINKS},{_BY_REGION}\nSELECT {', '.join(cols)}, "
+            f"CASE WHEN region IS NULL OR pairs IS NULL THEN 0 ELSE {value} END AS value\n"
+            f"FROM filled {where}")
+
+
+def _share(hot: str, total: str) -> str:
+    return f"(CASE WHEN hot_pairs = 0 OR {total} = 0 THEN NULL ELSE {hot} / {total} END)"
+
+
+VEHICLE_KM_SQL = _region_sql("vkt")
+VEHICLE_HOURS_SQL = _region_sql("vht")
+ROAD_KM_SQL = _region_sql("length / 1000", period=False)
+LANE_KM_SQL = _region_sql("lane_m / 1000", period=False)
+CONGESTED_KM_SHARE_SQL = _region_sql(_share("hot_vkt", "vkt"), with_threshold=True)
+CONGESTED_HOURS_SHARE_SQL = _region_sql(_share("hot_vht", "vht"), with_threshold=True)
+CONGESTED_ROAD_SHARE_SQL = _region_sql(_share("hot_length", "length"), with_threshold=True)
+AVERAGE_SPEED_SQL = (
+    f"WITH {_LINKS},{_BY_REGION}\nSELECT scenario, 'pv' AS mode, boundary, region, period, "
+    "CASE WHEN region IS NULL OR pairs IS NULL THEN NULL WHEN vht = 0 THEN NULL ELSE vkt / vht END AS value\n"
+    "FROM filled WHERE threshold = 0.8")
+
+MISSING_REGIONS_SQL = f"""
+WITH carried AS (SELECT DISTINCT scenario, link_id FROM link_volumes WHERE mode = 'pv'),
+regions AS (
+  SELECT n.scenario, b.boundary, {sqlparts.boundary_region('n.')} AS region,
+         max(CASE WHEN c.link_id IS NULL THEN 0 ELSE 1 END) AS carried
+  FROM link_table n LEFT JOIN carried c ON c.scenario = n.scenario AND c.link_id = n.id
+  CROSS JOIN {sqlparts.BOUNDARY_VALUES}
+  GROUP BY ALL)
+SELECT scenario, 'pv' AS mode, boundary, region FROM regions WHERE region IS NOT NULL AND carried = 0
+"""
+
+HOURLY_VKT_PROFILE_SQL = f"""
+WITH {_LINKS},
+hours AS (SELECT unnest(range(24)) AS hour)
+SELECT p.scenario, p.mode, p.regional_council AS region, h.hour::INTEGER AS hour,
+       sum(coalesce(CASE h.hour {' '.join(f'WHEN {i} THEN p.h{i:02d}' for i in range(24))} END, 0) * p.length / 1000) AS vkt
+FROM pairs p CROSS JOIN hours h
+WHERE p.regional_council IS NOT NULL
+GROUP BY ALL
+"""
+
+LINK_PERIOD_MEASURES_SQL = f"""
+WITH {_LINKS}
+SELECT scenario, mode, link_id, period, capacity, vkt, vht, vc AS vc_mean FROM measured
+"""
+
+CONGESTED_LINKS_SQL = f"""
+WITH {_LINKS}
+SELECT m.scenario, m.mode, m.link_id, m.regional_council, m.sa2, m.period, th.threshold, m.vc AS vc_mean
+FROM pair_periods m CROSS JOIN (VALUES (0.8::DOUBLE), (1.0::DOUBLE)) AS th(threshold)
+WHERE m.vc > th.threshold
+"""
+
+TOP_CONGESTED_LINKS_SQL = f"""
+WITH {_LINKS},
+per_link AS (
+  SELECT scenario, regional_council AS region, link_id, max(vc) AS vc_mean
+  FROM pair_periods WHERE mode = 'pv' AND period = 'AM' AND regional_council IS NOT NULL
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY scenario, region ORDER BY vc_mean DESC, link_id) AS rank
+  FROM per_link)
+SELECT scenario, region, rank::INTEGER AS rank, link_id, vc_mean FROM ranked WHERE rank <= 10
+"""

@@ -1,3 +1,28 @@
-"""DuckDB SQL stating what each report returns, collected from the report modules."""
+"""DuckDB statements stating what each report returns, gathered from the report modules.
 
-ORACLE_SQL: dict[str, str] = {}
+Keys are report names; each statement reads the input tables registered as views
+under their table names.
+"""
+
+from netscope.plans import road, transit
+
+ORACLE_SQL: dict[str, str] = {
+    "vehicle_km": road.VEHICLE_KM_SQL,
+    "vehicle_hours": road.VEHICLE_HOURS_SQL,
+    "road_km": road.ROAD_KM_SQL,
+    "lane_km": road.LANE_KM_SQL,
+    "congested_km_share": road.CONGESTED_KM_SHARE_SQL,
+    "congested_hours_share": road.CONGESTED_HOURS_SHARE_SQL,
+    "congested_road_share": road.CONGESTED_ROAD_SHARE_SQL,
+    "average_speed": road.AVERAGE_SPEED_SQL,
+    "missing_regions": road.MISSING_REGIONS_SQL,
+    "hourly_vkt_profile": road.HOURLY_VKT_PROFILE_SQL,
+    "link_period_measures": road.LINK_PERIOD_MEASURES_SQL,
+    "congested_links": road.CONGESTED_LINKS_SQL,
+    "top_congested_links": road.TOP_CONGESTED_LINKS_SQL,
+    "service_km": transit.SERVICE_KM_SQL,
+    "service_hours": transit.SERVICE_HOURS_SQL,
+    "passenger_km": transit.PASSENGER_KM_SQL,
+    "passenger_hours": transit.PASSENGER_HOURS_SQL,
+    "pt_occupancy": transit.PT_OCCUPANCY_SQL,
+}
