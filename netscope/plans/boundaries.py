@@ -74,3 +74,14 @@ def boundary_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
             write_geojson(out.filter(F.col("layer") == layer),
                           f"{target.rstrip('/')}/{layer}.geojson")
     return out
+
+
+# DuckDB statements stating what the reports above return.
+
+SCAN_BOUNDARIES_SQL = """
+SELECT 'sa2' AS layer, CAST(CAST(SA22018_V1 AS DOUBLE) AS BIGINT) AS code, SA22018__1 AS region, geometry FROM sa2_layer
+UNION ALL
+SELECT 'regional_council', CAST(CAST(REGC2018_V1 AS DOUBLE) AS BIGINT), REGC2018_1, geometry FROM council_layer"""
+
+SA2_LOOKUP_SQL = """
+SELECT CAST(CAST(SA22018_V1 AS DOUBLE) AS BIGINT) AS code, max(SA22018__1) AS region FROM sa2_layer GROUP BY ALL"""

@@ -229,3 +229,91 @@ def person_numbering(spark: SparkSession, data_dir: str, block_rows: int = 1 <<
         "scenario", (F.col("_offset") + F.col("_rn")).cast("long").alias("person_id"),
         "household_id", "age", "regional_council_simplified", "sa2", "student_status",
         "labour_force_status")
+
+
+# DuckDB statements stating what the reports above return, over the input tables
+# registered as views.
+
+_COUNCIL_CASE = "CASE {code} " + " ".join(
+    f"WHEN {n} THEN '{name.replace(chr(39), chr(39) * 2)}'" for n, name in sorted(DEFAULT.council_names.items())) + " END"
+
+_DECODED = f"""
+lookup AS (SELECT CAST(CAST(SA22018_V1 AS DOUBLE) AS BIGINT) AS code, max(SA22018__1) AS name
+           FROM sa2_layer GROUP BY ALL),
+persons AS (
+  SELECT p.scenario, p.person_id, p.household_id,
+         {_COUNCIL_CASE.format(code='p.regional_council_simplified')} AS regional_council,
+         l.name AS sa2, p.student_status, p.labour_force_status,
+         p.regional_council_simplified AS council_code, p.sa2 AS sa2_code
+  FROM synthetic_persons p LEFT JOIN lookup l ON l.code = p.sa2),
+households AS (
+  SELECT h.scenario, h.household_id,
+         {_COUNCIL_CASE.format(code='h.regional_council_simplified')} AS regional_council,
+         l.name AS sa2, h.regional_council_simplified AS council_code, h.sa2 AS sa2_code
+  FROM synthetic_households h LEFT JOIN lookup l ON l.code = h.sa2)"""
+
+SCAN_PERSONS_SQL = f"""WITH {_DECODED}
+SELECT scenario, regional_council, sa2, student_status, labour_force_status FROM persons"""
+
+SCAN_HOUSEHOLDS_SQL = f"""WITH {_DECODED}
+SELECT scenario, household_id, regional_council, sa2 FROM households"""
+
+_PERSON_REGIONS = f"""{_DECODED},
+person_rows AS (
+  SELECT scenario, 'regional_council' AS boundary, regional_council AS region, student_status,
+         labour_force_status FROM persons
+  UNION ALL SELECT scenario, 'sa2', sa2, student_status, labour_force_status FROM persons),
+household_rows AS (
+  SELECT scenario, 'regional_council' AS boundary, regional_council AS region, household_id FROM households
+  UNION ALL SELECT scenario, 'sa2', sa2, household_id FROM households)"""
+
+
+def _person_count_sql(condition: str) -> str:
+    return f"""WITH {_PERSON_REGIONS}
+SELECT scenario, boundary, region,
+       CASE WHEN region IS NULL THEN 0 ELSE CAST(count(CASE WHEN {condition} THEN 1 END) AS DOUBLE) END AS value
+FROM person_rows GROUP BY scenario, boundary, region"""
+
+
+POPULATION_SQL = _person_count_sql("TRUE")
+SCHOOL_ENROLMENTS_SQL = _person_count_sql("student_status = 'full_time_school'")
+UNIVERSITY_ENROLMENTS_SQL = _person_count_sql(
+    "student_status IN ('full_time_tertiary', 'part_time_tertiary')")
+EMPLOYMENT_SQL = _person_count_sql("labour_force_status IN ('full_time', 'part_time')")
+
+HOUSEHOLDS_COUNT_SQL = f"""WITH {_PERSON_REGIONS},
+domain AS (
+  SELECT DISTINCT scenario, boundary, region FROM person_rows
+  UNION SELECT DISTINCT scenario, boundary, region FROM household_rows WHERE region IS NOT NULL),
+counts AS (
+  SELECT scenario, boundary, region, count(household_id) AS n FROM household_rows
+  WHERE region IS NOT NULL GROUP BY ALL)
+SELECT d.scenario, d.boundary, d.region,
+       CASE WHEN d.region IS NULL THEN 0 ELSE CAST(coalesce(c.n, 0) AS DOUBLE) END AS value
+FROM domain d LEFT JOIN counts c ON c.scenario = d.scenario AND c.boundary = d.boundary AND c.region = d.region"""
+
+UNMAPPED_POPULATION_CODES_SQL = f"""WITH {_DECODED},
+coded AS (
+  SELECT scenario, 'persons' AS source, 'regional_council' AS boundary, council_code AS code, regional_council AS name FROM persons
+  UNION ALL SELECT scenario, 'persons', 'sa2', sa2_code, sa2 FROM persons
+  UNION ALL SELECT scenario, 'households', 'regional_council', council_code, regional_council FROM households
+  UNION ALL SELECT scenario, 'households', 'sa2', sa2_code, sa2 FROM households)
+SELECT scenario, source, boundary, code, count(*) AS rows FROM coded WHERE name IS NULL GROUP BY ALL"""
+
+HOUSEHOLD_SIZE_SQL = f"""WITH {_DECODED},
+distinct_persons AS (SELECT DISTINCT scenario, person_id, household_id, regional_council AS region FROM persons)
+SELECT scenario, region, count(*) AS persons, count(DISTINCT household_id) AS households,
+       count(*) / count(DISTINCT household_id) AS value
+FROM distinct_persons WHERE region IS NOT NULL GROUP BY ALL"""
+
+TRIP_RATE_SQL = f"""WITH {_DECODED},
+distinct_persons AS (SELECT DISTINCT scenario, person_id, regional_council AS region FROM persons),
+trips AS (
+  SELECT p.scenario, p.region, count(*) AS trips FROM distinct_persons p
+  JOIN joined_trips t ON t.scenario = p.scenario AND t.person = CAST(p.person_id AS VARCHAR)
+  GROUP BY ALL),
+people AS (SELECT scenario, region, count(*) AS persons FROM distinct_persons GROUP BY ALL)
+SELECT p.scenario, p.region, p.persons, coalesce(t.trips, 0) AS trips,
+       coalesce(t.trips, 0) / p.persons AS value
+FROM people p LEFT JOIN trips t ON t.scenario = p.scenario AND t.region = p.region
+WHERE p.region IS NOT NULL"""

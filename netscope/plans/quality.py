@@ -192,3 +192,91 @@ def link_volume_change(spark: SparkSession, data_dir: str, base: str | None = No
     out = out.filter(F.col("base_daily").isNotNull() | F.col("daily").isNotNull())
     return out.select("scenario", "mode", "link_id", "base_daily", "daily",
                       (F.col("daily") - F.col("base_daily")).alias("change"))
+
+
+# DuckDB statements stating what the reports above return, over the input tables
+# registered as views (base scenario base-ref).
+
+SCAN_NETWORK_SQL = """
+SELECT scenario, id, CASE WHEN isnan(length) THEN NULL ELSE length END AS length,
+       CASE WHEN isnan(lanes) THEN NULL ELSE lanes END AS lanes,
+       CASE WHEN isnan(capacity) THEN NULL ELSE capacity END AS capacity, regional_council, sa2
+FROM link_table"""
+
+SCAN_HOURLY_SQL = " UNION ALL ".join(
+    f"SELECT '{kind}' AS kind, scenario, mode, link_id AS id, "
+    + ", ".join(f"CASE WHEN isnan({h}) THEN NULL ELSE {h} END AS {h}" for h in HOUR_COLUMNS)
+    + f" FROM {table}"
+    for kind, table in (("volume", "link_volumes"), ("time", "link_times"),
+                        ("passengers", "link_passengers")))
+
+_SCENARIO_TABLE_NAMES = ("link_table", "link_volumes", "link_times", "link_passengers",
+                         "joined_trips", "synthetic_persons", "synthetic_households")
+
+SCAN_SCENARIOS_SQL = (
+    "WITH counts AS ("
+    + " UNION ALL ".join(f"SELECT '{t}' AS tbl, scenario, count(*) AS rows FROM {t} GROUP BY ALL"
+                         for t in _SCENARIO_TABLE_NAMES)
+    + "), listed AS (SELECT DISTINCT scenario FROM counts), names AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{t}')" for t in _SCENARIO_TABLE_NAMES)
+    + ") AS n(tbl))\nSELECT n.tbl AS \"table\", l.scenario, coalesce(c.rows, 0) AS rows "
+    "FROM names n CROSS JOIN listed l LEFT JOIN counts c ON c.tbl = n.tbl AND c.scenario = l.scenario")
+
+DUPLICATE_INPUT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", scenario, count(*) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) d WHERE d.scenario IS NOT DISTINCT FROM x.scenario) AS distinct_rows "
+    f"FROM {t} x GROUP BY scenario"
+    for t in _SCENARIO_TABLE_NAMES)
+
+REGION_DOMAINS_SQL = f"""
+WITH lookup AS (SELECT CAST(CAST(SA22018_V1 AS DOUBLE) AS BIGINT) AS code, max(SA22018__1) AS name
+                FROM sa2_layer GROUP BY ALL)
+SELECT DISTINCT scenario, 'network' AS source, 'regional_council' AS boundary, regional_council AS region FROM link_table
+UNION SELECT DISTINCT scenario, 'network', 'sa2', sa2 FROM link_table
+UNION SELECT DISTINCT scenario, 'trips', 'regional_council', start_regional_council FROM joined_trips
+UNION SELECT DISTINCT scenario, 'trips', 'regional_council', end_regional_council FROM joined_trips
+UNION SELECT DISTINCT scenario, 'trips', 'sa2', start_sa2 FROM joined_trips
+UNION SELECT DISTINCT scenario, 'trips', 'sa2', end_sa2 FROM joined_trips
+UNION SELECT DISTINCT scenario, 'persons', 'regional_council',
+      CASE regional_council_simplified {' '.join(f"WHEN {n} THEN '{name.replace(chr(39), chr(39) * 2)}'" for n, name in sorted(DEFAULT.council_names.items()))} END
+      FROM synthetic_persons
+UNION SELECT DISTINCT p.scenario, 'persons', 'sa2', l.name FROM synthetic_persons p LEFT JOIN lookup l ON l.code = p.sa2"""
+
+UNMATCHED_LINKS_SQL = """
+WITH hourly AS (
+  SELECT 'link_volumes' AS source, scenario, mode, link_id FROM link_volumes
+  UNION ALL SELECT 'link_times', scenario, mode, link_id FROM link_times
+  UNION ALL SELECT 'link_passengers', scenario, mode, link_id FROM link_passengers),
+ids AS (SELECT DISTINCT scenario, id FROM link_table),
+groups AS (SELECT DISTINCT source, scenario, mode FROM hourly)
+SELECT g.scenario, g.source, g.mode,
+       (SELECT count(*) FROM hourly h WHERE h.source = g.source AND h.scenario = g.scenario AND h.mode = g.mode
+          AND NOT EXISTS (SELECT 1 FROM ids i WHERE i.scenario = h.scenario AND i.id = h.link_id)) AS orphan_rows,
+       (SELECT count(*) FROM ids i WHERE i.scenario = g.scenario
+          AND NOT EXISTS (SELECT 1 FROM hourly h WHERE h.source = g.source AND h.scenario = g.scenario
+                          AND h.mode = g.mode AND h.link_id = i.id)) AS idle_links
+FROM groups g"""
+
+NETWORK_CHANGES_SQL = """
+WITH ids AS (SELECT DISTINCT scenario, id FROM link_table),
+others AS (SELECT DISTINCT scenario FROM link_table WHERE scenario <> 'base-ref')
+SELECT o.scenario, i.id AS link_id, 'added' AS change FROM others o JOIN ids i ON i.scenario = o.scenario
+WHERE NOT EXISTS (SELECT 1 FROM ids b WHERE b.scenario = 'base-ref' AND b.id = i.id)
+UNION ALL
+SELECT o.scenario, b.id, 'removed' FROM others o CROSS JOIN ids b
+WHERE b.scenario = 'base-ref'
+  AND NOT EXISTS (SELECT 1 FROM ids i WHERE i.scenario = o.scenario AND i.id = b.id)"""
+
+LINK_VOLUME_CHANGE_SQL = f"""
+WITH daily AS (
+  SELECT scenario, mode, link_id,
+         sum({' + '.join(f'coalesce(CASE WHEN isnan({h}) THEN NULL ELSE {h} END, 0)' for h in HOUR_COLUMNS)}) AS daily
+  FROM link_volumes GROUP BY ALL),
+base AS (SELECT mode, link_id, daily AS base_daily FROM daily WHERE scenario = 'base-ref'),
+others AS (SELECT DISTINCT scenario FROM link_volumes WHERE scenario <> 'base-ref'),
+keys AS (
+  SELECT o.scenario, b.mode, b.link_id FROM others o CROSS JOIN base b
+  UNION SELECT scenario, mode, link_id FROM daily WHERE scenario <> 'base-ref')
+SELECT k.scenario, k.mode, k.link_id, b.base_daily, d.daily, d.daily - b.base_daily AS change
+FROM keys k LEFT JOIN base b ON b.mode = k.mode AND b.link_id = k.link_id
+LEFT JOIN daily d ON d.scenario = k.scenario AND d.mode = k.mode AND d.link_id = k.link_id"""

@@ -216,3 +216,116 @@ def top_od_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                    [F.col("trips").desc(), F.col("origin").asc(), F.col("destination").asc()],
                    k, spread=["origin", "destination"])
     return ranked.select("scenario", F.col("rank").cast("int"), "origin", "destination", "trips")
+
+
+# DuckDB statements stating what the reports above return, over the input tables
+# registered as views.
+
+def _clock_sql(col: str) -> str:
+    return (f"(CAST(split_part({col}, ':', 1) AS BIGINT) * 3600 + "
+            f"CAST(split_part({col}, ':', 2) AS BIGINT) * 60 + "
+            f"CAST(split_part({col}, ':', 3) AS BIGINT)) / 3600.0")
+
+
+_MODE_CASE = "CASE longest_distance_mode " + " ".join(
+    f"WHEN '{raw}' THEN '{group}'" for raw, group in DEFAULT.mode_groups.items()) + " END"
+
+_PREPARED = f"""
+prepared AS (
+  SELECT scenario, trip_id, person,
+         {_clock_sql('dep_time')} AS dep_hours,
+         {_clock_sql('trav_time')} AS trav_hours,
+         trunc(traveled_distance) / 1000.0 AS distance_km,
+         CASE WHEN dep_hours >= 7 AND dep_hours < 9 THEN 'AM'
+              WHEN dep_hours >= 9 AND dep_hours < 15 THEN 'IP'
+              WHEN dep_hours >= 15 AND dep_hours < 18 THEN 'PM'
+              WHEN dep_hours < 7 OR (dep_hours >= 18 AND dep_hours < 24) THEN 'OP' END AS period,
+         CASE WHEN distance_km > 0 AND distance_km <= 39 THEN CAST(ceil(distance_km) AS INTEGER) END AS bin_hi,
+         CASE WHEN contains(person, 'hgv') THEN 'freight' ELSE {_MODE_CASE} END AS mode,
+         end_activity_type, start_regional_council, end_regional_council, start_sa2, end_sa2
+  FROM joined_trips)"""
+
+PREPARE_TRIPS_SQL = f"WITH {_PREPARED}\nSELECT * FROM prepared"
+
+_SEGMENT_REGION = """CASE WHEN e.trip_end = 'start' AND b.boundary = 'regional_council' THEN p.start_regional_council
+     WHEN e.trip_end = 'start' THEN p.start_sa2
+     WHEN b.boundary = 'regional_council' THEN p.end_regional_council ELSE p.end_sa2 END"""
+
+_SEGMENTS = f"""{_PREPARED},
+segments AS (
+  SELECT p.scenario, b.boundary, e.trip_end, p.mode, p.end_activity_type AS activity, p.period,
+         {_SEGMENT_REGION} AS region,
+         avg(p.distance_km) AS km, avg(p.trav_hours) AS hrs, count(p.trip_id) AS n
+  FROM prepared p CROSS JOIN (VALUES ('regional_council'), ('sa2')) AS b(boundary)
+  CROSS JOIN (VALUES ('start'), ('end')) AS e(trip_end)
+  WHERE p.mode IN ('pv', 'pt', 'active') AND p.end_activity_type IN ('work', 'education')
+    AND p.period IN ('AM', 'IP', 'PM', 'OP') AND region IS NOT NULL
+  GROUP BY ALL),
+domain AS (
+  SELECT DISTINCT scenario, 'regional_council' AS boundary, start_regional_council AS region FROM joined_trips
+  UNION SELECT DISTINCT scenario, 'regional_council', end_regional_council FROM joined_trips
+  UNION SELECT DISTINCT scenario, 'sa2', start_sa2 FROM joined_trips
+  UNION SELECT DISTINCT scenario, 'sa2', end_sa2 FROM joined_trips),
+grid AS (
+  SELECT d.scenario, d.boundary, e.trip_end, m.mode, a.activity, per.period, d.region
+  FROM domain d CROSS JOIN (VALUES ('start'), ('end')) AS e(trip_end)
+  CROSS JOIN (VALUES ('pv'), ('pt'), ('active')) AS m(mode)
+  CROSS JOIN (VALUES ('work'), ('education')) AS a(activity)
+  CROSS JOIN (VALUES ('AM'), ('IP'), ('PM'), ('OP')) AS per(period))"""
+
+
+def _segment_sql(value: str) -> str:
+    return (f"WITH {_SEGMENTS}\nSELECT g.*, CASE WHEN g.region IS NULL OR s.n IS NULL THEN 0 "
+            f"ELSE {value} END AS value\nFROM grid g LEFT JOIN segments s ON s.scenario = g.scenario "
+            "AND s.boundary = g.boundary AND s.trip_end = g.trip_end AND s.mode = g.mode "
+            "AND s.activity = g.activity AND s.period = g.period AND s.region = g.region")
+
+
+AVG_TRIP_DISTANCE_SQL = _segment_sql("s.km")
+AVG_TRIP_TIME_SQL = _segment_sql("s.hrs")
+TRIP_COUNTS_SQL = _segment_sql("CAST(s.n AS DOUBLE)")
+
+TRIP_DISTANCE_BINS_SQL = f"""WITH {_PREPARED}
+SELECT scenario, mode, bin_hi, count(*) AS trips FROM prepared GROUP BY ALL"""
+
+DEPARTURE_PROFILE_SQL = f"""WITH {_PREPARED}
+SELECT p.scenario, p.mode, CAST(split_part(t.dep_time, ':', 1) AS INTEGER) AS hour, count(*) AS trips
+FROM (SELECT *, row_number() OVER () AS rid FROM prepared) p
+JOIN (SELECT dep_time, row_number() OVER () AS rid FROM joined_trips) t USING (rid)
+GROUP BY ALL"""
+
+OD_MATRIX_SQL = f"""WITH {_PREPARED}
+SELECT scenario, 'regional_council' AS boundary, mode, period, start_regional_council AS origin,
+       end_regional_council AS destination, count(*) AS trips FROM prepared GROUP BY ALL
+UNION ALL
+SELECT scenario, 'sa2', mode, period, start_sa2, end_sa2, count(*) FROM prepared GROUP BY ALL"""
+
+MODE_SHARE_SQL = f"""WITH {_PREPARED},
+ends AS (
+  SELECT scenario, 'regional_council' AS boundary, period, end_regional_council AS region, mode FROM prepared
+  UNION ALL SELECT scenario, 'sa2', period, end_sa2, mode FROM prepared),
+counts AS (
+  SELECT scenario, boundary, period, region, mode, count(*) AS trips FROM ends
+  WHERE mode IS NOT NULL AND period IS NOT NULL AND region IS NOT NULL GROUP BY ALL)
+SELECT *, trips / sum(trips) OVER (PARTITION BY scenario, boundary, period, region) AS share FROM counts"""
+
+FREIGHT_TRIP_SUMMARY_SQL = f"""WITH {_PREPARED}
+SELECT scenario, start_regional_council AS region, count(*) AS trips, avg(distance_km) AS avg_km,
+       avg(trav_hours) AS avg_hours
+FROM prepared WHERE mode = 'freight' GROUP BY ALL"""
+
+UNMAPPED_TRIP_MODES_SQL = """
+SELECT scenario, longest_distance_mode AS raw_mode, count(*) AS trips FROM joined_trips
+WHERE NOT contains(person, 'hgv')
+  AND (longest_distance_mode IS NULL OR longest_distance_mode NOT IN
+       ('car', 'car_passenger', 'bus', 'rail', 'ferry', 'lightrail', 'train', 'walk', 'bike', 'freight'))
+GROUP BY ALL"""
+
+TOP_OD_PAIRS_SQL = """
+WITH pairs AS (
+  SELECT scenario, start_sa2 AS origin, end_sa2 AS destination, count(*) AS trips FROM joined_trips
+  WHERE start_sa2 IS NOT NULL AND end_sa2 IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY scenario ORDER BY trips DESC, origin, destination) AS rank
+  FROM pairs)
+SELECT scenario, CAST(rank AS INTEGER) AS rank, origin, destination, trips FROM ranked WHERE rank <= 10"""

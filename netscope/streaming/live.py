@@ -115,3 +115,10 @@ def vkt_stream(spark: SparkSession, data_dir: str, mode: str = "pv", run: str |
 
     _run_to_end(measured, checkpoint, write_batch)
     return spark.read.parquet(result)
+
+
+# DuckDB statement stating the final result of live_trip_counts once every row is in.
+LIVE_TRIP_COUNTS_SQL = """
+SELECT scenario, date_trunc('hour', logged_at) AS window_start, end_regional_council AS region,
+       count(*) AS trips
+FROM joined_trips GROUP BY ALL"""

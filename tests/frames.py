@@ -27,12 +27,14 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -49,8 +51,13 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, float) else f"{v:.6e}")
-                 for v in row)
+    def one(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, f"{float(v):.6e}")
+        return (2, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):
@@ -64,7 +71,11 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
         return math.isclose(fa, fb, rel_tol=rel, abs_tol=abs_)
-    return str(a) == str(b) if not isinstance(a, (int, float)) else a == b
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return float(a) == float(b)
+    return str(a) == str(b)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None,
