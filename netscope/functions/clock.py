@@ -12,22 +12,17 @@ from netscope.functions.checks import require
 CLOCK_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+$"
 
 
-def _checked(text: Column, what: str) -> Column:
-    return require(
-        text.isNotNull() & text.rlike(CLOCK_PATTERN),
-        text,
-        f"{what} must be a clock time H:M:S of non-negative integers",
-    )
-
-
 def clock_seconds(text: Column, what: str = "time") -> Column:
-    """Seconds of ``H:M:S`` text as ``H*3600 + M*60 + S``; fails the job on malformed or null text."""
-    parts = F.split(_checked(text, what), ":")
-    return (
-        parts.getItem(0).cast("long") * 3600
-        + parts.getItem(1).cast("long") * 60
-        + parts.getItem(2).cast("long")
-    )
+    """Seconds of ``H:M:S`` text as ``H*3600 + M*60 + S``; fails the job on malformed or null text.
+
+    The pattern is checked once around the whole computation, so the text is parsed
+    once per row however often the result is used.
+    """
+    parts = F.split(text, ":")
+    seconds = (parts.getItem(0).cast("long") * 3600 + parts.getItem(1).cast("long") * 60
+               + parts.getItem(2).cast("long"))
+    return require(text.isNotNull() & text.rlike(CLOCK_PATTERN), seconds,
+                   f"{what} must be a clock time H:M:S of non-negative integers")
 
 
 def clock_hours(text: Column, what: str = "time") -> Column:
@@ -37,11 +32,29 @@ def clock_hours(text: Column, what: str = "time") -> Column:
 
 def clock_hour_field(text: Column, what: str = "time") -> Column:
     """The whole-hour field H of ``H:M:S`` text as an int."""
-    return F.split(_checked(text, what), ":").getItem(0).cast("int")
+    return require(text.isNotNull() & text.rlike(CLOCK_PATTERN),
+                   F.split(text, ":").getItem(0).cast("int"),
+                   f"{what} must be a clock time H:M:S of non-negative integers")
+
+
+def _period_of_hour(cfg: ReportConfig, hour: int) -> str | None:
+    for name, bands in cfg.trip_periods:
+        if any(lo <= hour < hi for lo, hi in bands):
+            return name
+    return None
 
 
 def trip_period(hours: Column, cfg: ReportConfig = DEFAULT) -> Column:
-    """Departure period of a trip from its departure time in hours; null outside every band."""
+    """Departure period of a trip from its departure time in hours; null outside every band.
+
+    With whole-hour band edges (the usual case) the period is one lookup by the whole
+    hour, so the departure time is evaluated once; other edges use a comparison chain.
+    """
+    edges = [e for _, bands in cfg.trip_periods for band in bands for e in band]
+    if all(float(e).is_integer() and 0 <= e <= 24 for e in edges):
+        names = F.array(*[F.lit(_period_of_hour(cfg, h)).cast("string") for h in range(24)])
+        index = F.floor(hours).cast("int") + 1
+        return F.when((hours >= 0) & (hours < 24), F.try_element_at(names, index))
     out = None
     for name, bands in cfg.trip_periods:
         cond = None

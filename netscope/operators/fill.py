@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 def zero_rows(domain: DataFrame, measures: Sequence[str], types: dict[str, str] | None = None) -> DataFrame:
     """The domain's key rows with every measure set to 0."""
     types = types or {}
-    return domain.select(
-        *domain.columns,
-        *[F.lit(0).cast(types.get(m, "double")).alias(m) for m in measures],
+    return domain.selectExpr(
+        *[f"`{c}`" for c in domain.columns],
+        *[f"CAST(0 AS {types.get(m, 'double')}) AS `{m}`" for m in measures],
     )
 
 
@@ -34,4 +34,4 @@ def sum_with_domain(measured: DataFrame, domain: DataFrame, keys: Sequence[str],
     types = types or {}
     rows = measured.select(*keys, *measures).unionByName(
         zero_rows(domain.select(*keys), measures, types))
-    return rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return rows.groupBy(*keys).agg(*[F.expr(f"sum(`{m}`) AS `{m}`") for m in measures])

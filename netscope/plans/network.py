@@ -66,22 +66,21 @@ def companions(times: DataFrame | None, passengers: DataFrame | None) -> DataFra
     Rows are first summed per (scenario, link_id, mode, kind), so each map holds
     one entry per mode and no group grows with repeated rows.
     """
-    sums = [F.sum(zero_if_null(F.col(h))).alias(h) for h in HOUR_COLUMNS]
+    sums = [F.expr(f"sum(coalesce({h}, 0D)) AS {h}") for h in HOUR_COLUMNS]
     parts = []
     for kind, df in (("time", times), ("pax", passengers)):
         if df is None:
             continue
         parts.append(
             df.groupBy("scenario", "link_id", "mode")
-            .agg(*sums, F.count(F.lit(1)).alias("rows"))
-            .withColumn("kind", F.lit(kind))
+            .agg(*sums, F.expr("count(1) AS rows"), F.expr(f"'{kind}' AS kind"))
         )
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    entry = F.struct(F.col("mode"), F.struct(*HOUR_COLUMNS, "rows"))
+    entry = "struct(mode, struct(" + ", ".join(HOUR_COLUMNS) + ", rows))"
     return rows.groupBy("scenario", "link_id").agg(*[
-        F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, entry))).alias(kind)
+        F.expr(f"map_from_entries(collect_list(CASE WHEN kind = '{kind}' THEN {entry} END)) AS {kind}")
         for kind in ("time", "pax")
     ])
 
@@ -195,14 +194,16 @@ def region_totals(network: DataFrame, pair_rows: DataFrame, modes: Sequence[str]
     return sum_with_domain(measured, domain, keys, measures, types)
 
 
-def share(part: Column, total: Column, pairs: Column, congested_pairs: Column) -> Column:
-    """Congested share of a region: 0 without pairs, null when no pair is congested or
-    the total is 0, else part / total."""
-    return (
-        F.when(pairs == 0, F.lit(0.0))
-        .when((congested_pairs == 0) | (total == 0), F.lit(None).cast("double"))
-        .otherwise(part / total)
-    )
+def share_sql(part: str, total: str, pairs: str, congested_pairs: str) -> str:
+    """Congested share of a region (SQL text): 0 without pairs, null when no pair is
+    congested or the total is 0, else part / total."""
+    return (f"CASE WHEN {pairs} = 0 THEN 0D WHEN {congested_pairs} = 0 OR {total} = 0 "
+            f"THEN CAST(NULL AS DOUBLE) ELSE {part} / {total} END")
+
+
+def share(part: str, total: str, pairs: str, congested_pairs: str) -> Column:
+    """Column form of :func:`share_sql`, over column names."""
+    return F.expr(share_sql(part, total, pairs, congested_pairs))
 
 
 def load_pairs(spark: SparkSession, data_dir: str, modes: Sequence[str] | None,

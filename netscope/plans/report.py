@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from netscope.config import DEFAULT, ReportConfig
 from netscope.operators.compare import compare_scenarios
-from netscope.plans.network import link_totals, share
+from netscope.plans.network import link_totals, share_sql
 from netscope.plans.population import demographic_counts
 from netscope.plans.quality import scenario_names
 from netscope.plans.trips import prepare_trips, segment_totals
@@ -27,22 +27,25 @@ KEYS = ["Group", "Boundaries", "Region", "Metric", "Time Period", "Mode"]
 PV_GROUP = "Assignment (Private Vehicle)"
 
 
-def _row(group, metric, period, mode, value, keep=None):
-    """One labelled metric as a struct; ``keep`` says whether the source row emits it."""
-    lit = lambda v: F.lit(v) if isinstance(v, str) else v
-    fields = [lit(group).alias("Group"), lit(metric).alias("Metric"),
-              period.alias("Time Period"), mode.alias("Mode"), value.cast("double").alias("value")]
-    if keep is not None:
-        fields.append(keep.alias("keep"))
-    return F.struct(*fields)
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _labelled(df: DataFrame, rows) -> DataFrame:
-    out = df.select("scenario", F.col("boundary").alias("Boundaries"),
-                    F.col("region").alias("Region"), F.inline(F.array(*rows)))
-    if "keep" in out.columns:
-        out = out.filter("keep")
-    return out.select("scenario", *KEYS, "value")
+def _label(group: str, metric: str, period: str, mode: str, value: str, keep: str = "true") -> str:
+    """One labelled metric of a source row, as SQL text for ``inline``.
+
+    ``group``, ``metric``, ``period`` and ``mode`` are SQL expressions; ``keep`` says
+    whether the source row emits this metric.
+    """
+    return (f"named_struct('Group', {group}, 'Metric', {metric}, 'Time Period', {period}, "
+            f"'Mode', {mode}, 'value', CAST({value} AS DOUBLE), 'keep', {keep})")
+
+
+def _labelled(df: DataFrame, labels: list[str]) -> DataFrame:
+    out = df.selectExpr("scenario", "boundary AS Boundaries", "region AS Region",
+                        f"inline(array({', '.join(labels)}))")
+    return out.filter("keep").select("scenario", *KEYS, "value")
 
 
 def _cap(t: float) -> str:
@@ -50,6 +53,9 @@ def _cap(t: float) -> str:
     return f"{t * 100}"
 
 
+NULL_TEXT = "CAST(NULL AS STRING)"
+
+
 def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Road and transit indicators as labelled metric rows, from one link aggregation.
 
@@ -59,47 +65,44 @@ def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
     """
     modes = list(cfg.road_modes) + list(cfg.transit_modes)
     t = link_totals(spark, data_dir, modes, cfg, with_times=True, with_passengers=True)
-    null = F.lit(None).cast("string")
-    freight = F.col("mode") == "freight"
-    period, mode = F.col("period"), F.col("mode")
-    is_road = F.col("mode").isin(list(cfg.road_modes))
-    is_transit = F.col("mode").isin(list(cfg.transit_modes))
-
-    def pv(metric, value):
-        return _row(PV_GROUP, metric, period, mode, value, is_road)
-
-    rows = [
-        pv(F.when(freight, "Freight Kilometers Travelled").otherwise("Vehicle Kilometers Travelled"),
-           F.col("vkt")),
-        pv(F.when(freight, "Freight Hours Travelled").otherwise("Vehicle Hours Travelled"),
-           F.col("vht")),
+    road = "mode IN (" + ", ".join(_text(m) for m in cfg.road_modes) + ")"
+    transit = "mode IN (" + ", ".join(_text(m) for m in cfg.transit_modes) + ")"
+    pv = _text(PV_GROUP)
+
+    def by_mode(freight: str, other: str) -> str:
+        return f"CASE WHEN mode = 'freight' THEN {_text(freight)} ELSE {_text(other)} END"
+
+    labels = [
+        _label(pv, by_mode("Freight Kilometers Travelled", "Vehicle Kilometers Travelled"),
+               "period", "mode", "vkt", road),
+        _label(pv, by_mode("Freight Hours Travelled", "Vehicle Hours Travelled"),
+               "period", "mode", "vht", road),
     ]
     for i, th in enumerate(cfg.thresholds):
         c = _cap(th)
-        congested = F.col(f"c{i}_pairs")
-        rows += [
-            pv(F.when(freight, f"% of congested Freight Kilometers Travelled (> {c}% cap).")
-               .otherwise(f"% of Vehicles Kilometers Travelled (> {c}% cap)."),
-               share(F.col(f"c{i}_vkt"), F.col("vkt"), F.col("pairs"), congested)),
-            pv(F.when(freight, f"% of congested Freight Hours Travelled (> {c}% cap).")
-               .otherwise(f"% of Vehicles Hours Travelled (> {c}% cap)."),
-               share(F.col(f"c{i}_vht"), F.col("vht"), F.col("pairs"), congested)),
-            pv(f"% of Road Km. (> {c}% cap).",
-               share(F.col(f"c{i}_length"), F.col("length"), F.col("pairs"), congested)),
+        labels += [
+            _label(pv, by_mode(f"% of congested Freight Kilometers Travelled (> {c}% cap).",
+                               f"% of Vehicles Kilometers Travelled (> {c}% cap)."),
+                   "period", "mode", share_sql(f"c{i}_vkt", "vkt", "pairs", f"c{i}_pairs"), road),
+            _label(pv, by_mode(f"% of congested Freight Hours Travelled (> {c}% cap).",
+                               f"% of Vehicles Hours Travelled (> {c}% cap)."),
+                   "period", "mode", share_sql(f"c{i}_vht", "vht", "pairs", f"c{i}_pairs"), road),
+            _label(pv, _text(f"% of Road Km. (> {c}% cap)."), "period", "mode",
+                   share_sql(f"c{i}_length", "length", "pairs", f"c{i}_pairs"), road),
         ]
     # Road and lane km have no period or mode; they come from the first road mode only,
     # so the key stays unique when several road modes are reported.
-    sized = (F.col("mode") == cfg.road_modes[0]) & (F.col("period") == cfg.period_names[0])
-    rows += [
-        _row(PV_GROUP, "Road Kilometers", null, null, F.col("length") / 1000.0, sized),
-        _row(PV_GROUP, "Lane Kilometers", null, null, F.col("lane_m") / 1000.0, sized),
+    sized = f"mode = {_text(cfg.road_modes[0])} AND period = {_text(cfg.period_names[0])}"
+    labels += [
+        _label(pv, _text("Road Kilometers"), NULL_TEXT, NULL_TEXT, "length / 1000D", sized),
+        _label(pv, _text("Lane Kilometers"), NULL_TEXT, NULL_TEXT, "lane_m / 1000D", sized),
     ]
-    group = F.concat(F.lit("Assignment ("), F.col("mode"), F.lit(")"))
+    group = "concat('Assignment (', mode, ')')"
     for metric, col in (("Service Kilometers Travelled", "vkt"), ("Service Hours Travelled", "vht"),
                         ("Passengers Kilometers Travelled", "pkt"),
                         ("Passengers Hours Travelled", "pht")):
-        rows.append(_row(group, metric, period, mode, F.col(col), is_transit))
-    return _labelled(t, rows)
+        labels.append(_label(group, _text(metric), "period", "mode", col, transit))
+    return _labelled(t, labels)
 
 
 def trip_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -109,20 +112,18 @@ def trip_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT
     Metric holds the end activity.
     """
     t = segment_totals(prepare_trips(spark, data_dir, cfg), cfg)
-    suffix = F.concat(F.lit(" ("), F.col("trip_end"), F.lit(") in "), F.col("boundary"))
-
-    def mean(c):
-        return F.when(F.col("trips") > 0, F.col(c) / F.col("trips")).otherwise(F.lit(0.0))
-
-    rows = [
-        _row(F.concat(F.lit("Average trips distance"), suffix), F.col("activity"),
-             F.col("period"), F.col("mode"), mean("km")),
-        _row(F.concat(F.lit("Average trips time"), suffix), F.col("activity"),
-             F.col("period"), F.col("mode"), mean("hours")),
-        _row(F.concat(F.lit("Mode by trips counts for trip"), suffix), F.col("activity"),
-             F.col("period"), F.col("mode"), F.col("trips")),
+    suffix = "' (', trip_end, ') in ', boundary"
+
+    def mean(c: str) -> str:
+        return f"CASE WHEN trips > 0 THEN {c} / trips ELSE 0D END"
+
+    labels = [
+        _label(f"concat('Average trips distance', {suffix})", "activity", "period", "mode", mean("km")),
+        _label(f"concat('Average trips time', {suffix})", "activity", "period", "mode", mean("hours")),
+        _label(f"concat('Mode by trips counts for trip', {suffix})", "activity", "period", "mode",
+               "trips"),
     ]
-    return _labelled(t, rows)
+    return _labelled(t, labels)
 
 
 def demographic_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -132,16 +133,14 @@ def demographic_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     other counts only for the regions of persons.
     """
     t = demographic_counts(spark, data_dir, cfg, with_households=True)
-    null = F.lit(None).cast("string")
-    in_persons = F.col("in_persons") == 1
-    rows = [
-        _row("Demographics", metric, null, null, F.col(col),
-             F.lit(True) if metric == "Households" else in_persons)
+    labels = [
+        _label(_text("Demographics"), _text(metric), NULL_TEXT, NULL_TEXT, col,
+               "true" if metric == "Households" else "in_persons = 1")
         for metric, col in (("Population", "population"), ("Households", "households"),
                             ("School Enrolments", "school"),
                             ("University Enrolments", "tertiary"), ("Employments", "employed"))
     ]
-    return _labelled(t, rows)
+    return _labelled(t, labels)
 
 
 def metric_table(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:

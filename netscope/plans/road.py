@@ -65,8 +65,7 @@ def _congested_share(t: DataFrame, measure: str, thresholds) -> DataFrame:
     rows = [
         F.struct(
             F.lit(float(th)).alias("threshold"),
-            share(F.col(f"c{i}_{measure}"), F.col(total), F.col("pairs"),
-                  F.col(f"c{i}_pairs")).alias("value"),
+            share(f"c{i}_{measure}", total, "pairs", f"c{i}_pairs").alias("value"),
         )
         for i, th in enumerate(thresholds)
     ]
