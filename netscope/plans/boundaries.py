@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netscope.config import DEFAULT, ReportConfig
 from netscope.functions.projection import geometry_to_lon_lat, to_lon_lat
 from netscope.sources.boundaries import read_layer
+from netscope.session import checkpoint_root
 from netscope.sources.sinks import write_geojson
 
 LAYERS = ("regional_council", "sa2")
@@ -63,16 +66,18 @@ def boundary_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Council and SA2 boundaries in longitude and latitude, for maps of the report.
 
-    When ``out_dir`` is given (or the session sets ``netscope.export.dir``), writes
-    ``regional_council.geojson`` and ``sa2.geojson`` there: one MultiPolygon feature
-    per row with the single property ``region``. Returns the reprojected rows.
+    Writes ``regional_council.geojson`` and ``sa2.geojson`` into ``out_dir``: one
+    MultiPolygon feature per row with the single property ``region``. Without
+    ``out_dir`` the folder is the session's ``netscope.export.dir`` or, failing that,
+    a new folder under the session's shared checkpoint folder. Returns the
+    reprojected rows.
     """
     out = boundaries_lon_lat(spark, data_dir, cfg)
     target = out_dir or spark.conf.get("netscope.export.dir", None)
-    if target:
-        for layer in LAYERS:
-            write_geojson(out.filter(F.col("layer") == layer),
-                          f"{target.rstrip('/')}/{layer}.geojson")
+    if not target:
+        target = f"{checkpoint_root(spark)}/boundary_export/{uuid.uuid4().hex}"
+    for layer in LAYERS:
+        write_geojson(out.filter(F.col("layer") == layer), f"{target.rstrip('/')}/{layer}.geojson")
     return out
 
 
