@@ -53,41 +53,40 @@ def _origin_xi(p: Projection, n: float, alpha: list[float]) -> float:
     return xi_p + sum(a * math.sin(2 * (j + 1) * xi_p) for j, a in enumerate(alpha))
 
 
-def to_lon_lat(x: Column, y: Column, p: Projection = Projection()) -> tuple[Column, Column]:
-    """Longitude and latitude in degrees of projected easting ``x`` and northing ``y`` in metres."""
+def lon_lat_sql(x: str, y: str, p: Projection = Projection()) -> tuple[str, str]:
+    """SQL text of longitude and latitude in degrees for easting ``x`` and northing ``y``."""
     f = 1.0 / p.inverse_flattening
     n = f / (2 - f)
     rectifying, alpha, beta, delta = _series(n)
     scale = p.scale * p.semi_major * rectifying
-    xi0 = (y - F.lit(p.false_northing)) / F.lit(scale) + F.lit(_origin_xi(p, n, alpha))
-    eta0 = (x - F.lit(p.false_easting)) / F.lit(scale)
-    xi, eta = xi0, eta0
-    for j, b in enumerate(beta, start=1):
-        xi = xi - F.lit(b) * F.sin(xi0 * (2 * j)) * F.cosh(eta0 * (2 * j))
-        eta = eta - F.lit(b) * F.cos(xi0 * (2 * j)) * F.sinh(eta0 * (2 * j))
-    chi = F.asin(F.sin(xi) / F.cosh(eta))
-    lat = chi
-    for j, d in enumerate(delta, start=1):
-        lat = lat + F.lit(d) * F.sin(chi * (2 * j))
-    lon = F.lit(math.radians(p.central_meridian)) + F.atan2(F.sinh(eta), F.cos(xi))
-    return F.degrees(lon), F.degrees(lat)
-
-
-def vertex_to_lon_lat(vertex: Column, p: Projection = Projection()) -> Column:
-    """A projected ``[x, y]`` vertex as a ``[lon, lat]`` array in degrees."""
-    lon, lat = to_lon_lat(vertex.getItem(0), vertex.getItem(1), p)
-    return F.array(lon, lat)
-
-
-def geometry_to_lon_lat(geometry: Column, p: Projection = Projection()) -> Column:
-    """Every vertex of a multipolygon (polygons, rings, vertices, x/y) to longitude and latitude.
-
-    Polygon, ring and vertex order are kept; the work stays inside one projection.
+    xi0 = f"(({y}) - {p.false_northing!r}D) / {scale!r}D + {_origin_xi(p, n, alpha)!r}D"
+    eta0 = f"(({x}) - {p.false_easting!r}D) / {scale!r}D"
+    xi = f"({xi0})" + "".join(
+        f" - {b!r}D * sin({2 * j} * ({xi0})) * cosh({2 * j} * ({eta0}))"
+        for j, b in enumerate(beta, start=1))
+    eta = f"({eta0})" + "".join(
+        f" - {b!r}D * cos({2 * j} * ({xi0})) * sinh({2 * j} * ({eta0}))"
+        for j, b in enumerate(beta, start=1))
+    chi = f"asin(sin({xi}) / cosh({eta}))"
+    lat = f"({chi})" + "".join(f" + {d!r}D * sin({2 * j} * {chi})" for j, d in enumerate(delta, start=1))
+    lon = f"{math.radians(p.central_meridian)!r}D + atan2(sinh({eta}), cos({xi}))"
+    return f"degrees({lon})", f"degrees({lat})"
+
+
+def to_lon_lat(x: str, y: str, p: Projection = Projection()) -> tuple[Column, Column]:
+    """Longitude and latitude columns (degrees) for the SQL expressions ``x`` (easting) and
+    ``y`` (northing) in metres, such as column names or ``xy[0]``."""
+    lon, lat = lon_lat_sql(x, y, p)
+    return F.expr(lon), F.expr(lat)
+
+
+def geometry_to_lon_lat(geometry: str, p: Projection = Projection()) -> Column:
+    """Every vertex of the multipolygon column ``geometry`` (polygons, rings, vertices, x/y)
+    in longitude and latitude.
+
+    Polygon, ring and vertex order are kept; the conversion runs inside nested
+    ``transform`` lambdas, so no rows are exploded or regrouped.
     """
-    return F.transform(
-        geometry,
-        lambda polygon: F.transform(
-            polygon,
-            lambda ring: F.transform(ring, lambda vertex: vertex_to_lon_lat(vertex, p)),
-        ),
-    )
+    lon, lat = lon_lat_sql("v[0]", "v[1]", p)
+    return F.expr(f"transform(`{geometry}`, pg -> transform(pg, rg -> "
+                  f"transform(rg, v -> array({lon}, {lat}))))")

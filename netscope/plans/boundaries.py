@@ -48,7 +48,7 @@ def reproject_boundaries(spark: SparkSession, data_dir: str, cfg: ReportConfig =
                             F.posexplode("rings").alias("ring", "vertices"))
     vertices = rings.select("layer", "code", "region", "polygon", "ring",
                             F.posexplode("vertices").alias("vertex", "xy"))
-    lon, lat = to_lon_lat(F.col("xy")[0], F.col("xy")[1], cfg.projection)
+    lon, lat = to_lon_lat("xy[0]", "xy[1]", cfg.projection)
     return vertices.select("layer", "code", "region", F.col("polygon").cast("int"),
                            F.col("ring").cast("int"), F.col("vertex").cast("int"),
                            lon.alias("lon"), lat.alias("lat"))
@@ -59,7 +59,7 @@ def boundaries_lon_lat(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
     parts = [read_layer(spark, data_dir, layer) for layer in LAYERS]
     layers = parts[0].unionByName(parts[1])
     return layers.select("layer", "region",
-                         geometry_to_lon_lat(F.col("geometry"), cfg.projection).alias("geometry"))
+                         geometry_to_lon_lat("geometry", cfg.projection).alias("geometry"))
 
 
 def boundary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,

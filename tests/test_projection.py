@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from netscope.config import Projection
 from netscope.functions.projection import to_lon_lat
@@ -56,7 +55,7 @@ def snyder_inverse(x, y, p=P):
 
 def _inverse(spark, xs, ys):
     df = spark.createDataFrame([(float(x), float(y)) for x, y in zip(xs, ys)], "x double, y double")
-    lon, lat = to_lon_lat(F.col("x"), F.col("y"))
+    lon, lat = to_lon_lat("x", "y")
     rows = df.select(lon.alias("lon"), lat.alias("lat")).collect()
     return np.array([r["lon"] for r in rows]), np.array([r["lat"] for r in rows])
 
