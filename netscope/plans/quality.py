@@ -77,20 +77,18 @@ def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct rows per input table and scenario (nulls equal nulls, NaN equals NaN).
 
     Each table is grouped by all of its columns once (map-side combining removes
-    local repeats before the shuffle), then the group sizes are summed per scenario.
+    local repeats before the shuffle); the group sizes of all tables then go through
+    one final aggregation per (table, scenario).
     """
-    parts = []
+    groups = None
     for spec in tables.SCENARIO_TABLES:
         raw = spark.read.parquet(tables.table_path(data_dir, spec.name))
         cols = [f"`{c}`" for c in raw.columns]
-        groups = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(groups.groupBy("scenario").agg(
-            F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-            .select(F.lit(spec.name).alias("table"), "scenario", "rows", "distinct_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        g = (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+             .select(F.lit(spec.name).alias("table"), "scenario", "_n"))
+        groups = g if groups is None else groups.unionByName(g)
+    return groups.groupBy("table", "scenario").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def region_domains(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
