@@ -212,7 +212,8 @@ def person_numbering(spark: SparkSession, data_dir: str, block_rows: int = 1 <<
     blocks of ``block_rows`` consecutive file rows and shifted by the count of all
     earlier rows of the scenario, so no window ever spans a whole scenario.
     """
-    raw = spark.read.parquet(tables.table_path(data_dir, tables.PERSONS.name))
+    path = tables.table_path(data_dir, tables.PERSONS.name)
+    raw = spark.read.schema(tables.stored_schema(spark, path)).parquet(path)
     located = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.row_index").alias("_row"))
     persons = tables.bind_table(located, tables.PERSONS, keep=("_file", "_row"))

@@ -82,7 +82,8 @@ def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     groups = None
     for spec in tables.SCENARIO_TABLES:
-        raw = spark.read.parquet(tables.table_path(data_dir, spec.name))
+        path = tables.table_path(data_dir, spec.name)
+        raw = spark.read.schema(tables.stored_schema(spark, path)).parquet(path)
         cols = [f"`{c}`" for c in raw.columns]
         g = (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
              .select(F.lit(spec.name).alias("table"), "scenario", "_n"))

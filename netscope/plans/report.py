@@ -143,6 +143,32 @@ def demographic_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     return _labelled(t, labels)
 
 
+def pv_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Road indicators (travel, network size, congestion) of every scenario as labelled rows."""
+    return assignment_metrics(spark, data_dir, cfg).filter(
+        F.col("Group") == PV_GROUP)
+
+
+def pt_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Transit service and passenger indicators of every scenario as labelled rows."""
+    return assignment_metrics(spark, data_dir, cfg).filter(F.col("Group") != PV_GROUP)
+
+
+def assignment_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Road and transit indicators of every scenario as labelled rows."""
+    return assignment_metrics(spark, data_dir, cfg)
+
+
+def trip_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Trip averages and counts of every scenario as labelled rows."""
+    return trip_metrics(spark, data_dir, cfg)
+
+
+def demographics_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Population, households, enrolments and employment of every scenario as labelled rows."""
+    return demographic_metrics(spark, data_dir, cfg)
+
+
 def metric_table(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """All indicators of every scenario in long form: scenario, the six keys, value."""
     return (assignment_metrics(spark, data_dir, cfg)

@@ -49,6 +49,14 @@ def prepare_trips_frame(trips: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
     )
 
 
+def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of every scenario as stored, bound by name and validated; times stay text."""
+    return tables.trips(spark, data_dir).select(
+        "scenario", "trip_id", "person", "dep_time", "trav_time", "traveled_distance",
+        "longest_distance_mode", "end_activity_type", "start_regional_council",
+        "end_regional_council", "start_sa2", "end_sa2")
+
+
 def prepare_trips(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Cleaned trips of every scenario (see :func:`prepare_trips_frame`)."""
     return prepare_trips_frame(tables.trips(spark, data_dir), cfg)

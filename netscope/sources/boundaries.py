@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.sources.tables import table_path
+from netscope.sources.tables import stored_schema, table_path
 
 # Table name and (code, name) fields of each boundary layer.
 LAYER_FIELDS = {
@@ -25,7 +25,8 @@ POLYGON = "array<array<array<double>>>"
 def read_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     """A boundary layer as (layer, code_text, region, geometry); fails on a missing field."""
     table, code, name = LAYER_FIELDS[layer]
-    raw = spark.read.parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    raw = spark.read.schema(stored_schema(spark, path)).parquet(path)
     for field in (code, name, "geometry"):
         if field not in raw.columns:
             raise ValueError(f"{table}: missing column {field}")

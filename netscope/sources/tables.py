@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netscope.config import HOUR_COLUMNS
 
@@ -146,11 +147,33 @@ def bind_table(raw: DataFrame, spec: TableSpec, source: str | None = None,
     return _bind(raw, spec, source or spec.name, keep)
 
 
+# Stored schemas of the tables read in each Spark application, by path.
+_STORED_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns a stored table actually has, looked up once per application.
+
+    Finding a Parquet table's schema runs a small Spark job that reads a file
+    footer; reports read the same tables many times, so the answer is kept for the
+    application. Call :func:`forget_schemas` after rewriting a table with other columns.
+    """
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
+def forget_schemas() -> None:
+    """Drop the remembered stored schemas, so the next read looks them up again."""
+    _STORED_SCHEMAS.clear()
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec,
                scenarios: Iterable[str] | None = None) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` as the declared, validated table."""
     path = table_path(data_dir, spec.name)
-    raw = spark.read.parquet(path)
+    raw = spark.read.schema(stored_schema(spark, path)).parquet(path)
     if scenarios is not None and "scenario" in raw.columns:
         raw = raw.filter(F.col("scenario").isin(list(scenarios)))
     return _bind(raw, spec, path)

@@ -31,7 +31,7 @@ def _stream_table(spark: SparkSession, data_dir: str, spec: tables.TableSpec,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``data_dir`` as a file stream, bound and validated like the batch readers."""
     path = tables.table_path(data_dir, spec.name)
-    schema = spark.read.parquet(path).schema
+    schema = tables.stored_schema(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
