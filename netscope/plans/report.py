@@ -20,6 +20,7 @@ from netscope.plans.network import link_totals, share_sql
 from netscope.plans.population import demographic_counts
 from netscope.plans.quality import scenario_names
 from netscope.plans.trips import prepare_trips, segment_totals
+from netscope.session import checkpoint_root
 from netscope.sources import tables
 from netscope.sources.sinks import keys_as_text, write_csv, write_parquet
 
@@ -203,12 +204,15 @@ def trip_comparison(spark: SparkSession, data_dir: str, scenarios: Sequence[str]
 def export_report(report: DataFrame, csv_path: str | None = None, parquet_path: str | None = None,
                   single_file: bool = True) -> None:
     """Write a comparison as CSV (missing values empty) and/or Parquet (keys as text, ``nan``
-    for missing keys). The small result is computed once and reused by both writes."""
-    report = report.persist()
-    try:
-        if csv_path:
-            write_csv(report, csv_path, single_file)
-        if parquet_path:
-            write_parquet(keys_as_text(report, KEYS), parquet_path, single_file)
-    finally:
-        report.unpersist()
+    for missing keys).
+
+    The comparison is checkpointed once into the session's shared checkpoint folder,
+    so both writes read the stored result: neither recomputes the reports, and a lost
+    executor costs a re-read rather than a rerun of every aggregation.
+    """
+    checkpoint_root(report.sparkSession)
+    stored = report.checkpoint(eager=True)
+    if csv_path:
+        write_csv(stored, csv_path, single_file)
+    if parquet_path:
+        write_parquet(keys_as_text(stored, KEYS), parquet_path, single_file)
