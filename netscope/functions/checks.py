@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def null_if_nan(col: Column) -> Column:
-    """Turn a floating-point NaN into null so sums skip it and comparisons stay false."""
-    return F.nanvl(col, F.lit(None).cast("double"))
-
-
 def require(condition: Column, value: Column, message: str) -> Column:
     """Return ``value`` where ``condition`` holds and fail the job with ``message`` elsewhere."""
     return F.when(condition, value).otherwise(F.raise_error(F.lit(message)))
-
-
-def require_not_null(col: Column, message: str) -> Column:
-    """Return ``col`` unchanged, failing the job on the first null."""
-    return F.when(col.isNull(), F.raise_error(F.lit(message))).otherwise(col)

@@ -14,10 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, F.lit(0.0))
-
-
 def ratio_sql(volume: str, capacity: str) -> str:
     """One hour's volume over capacity (SQL text).
 
@@ -38,11 +34,6 @@ def total_sql(term: Callable[[int], str], hours: Iterable[int]) -> str:
     return "(" + " + ".join(parts) + ")" if parts else "0D"
 
 
-def hours_total(term: Callable[[int], str], hours: Iterable[int]) -> Column:
-    """Column form of :func:`total_sql`."""
-    return F.expr(total_sql(term, hours))
-
-
 def period_mean_ratio(volume: Callable[[int], str], capacity: str,
                       hours: tuple[int, ...]) -> Column:
     """Sum of the hourly volume over capacity across a period, divided by its hour count."""

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netscope.config import DEFAULT, HOUR_COLUMNS, ReportConfig, hour_column
-from netscope.functions.links import ratio_sql, total_sql, zero_if_null
+from netscope.functions.links import ratio_sql, total_sql
 from netscope.operators.expand import by_boundary, literal_grid
 from netscope.operators.fill import sum_with_domain
 from netscope.sources import tables
