@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 def by_boundary(df: DataFrame, keep: Sequence[str | Column], boundaries: Sequence[str],
                 column_for=lambda b: b) -> DataFrame:
-    """One row per boundary level: ``boundary`` holds the level, ``region`` the row's value in it."""
-    rows = [{"boundary": F.lit(b), "region": F.col(column_for(b))} for b in boundaries]
-    return inline_rows(df, keep, rows)
+    """One row per boundary level: ``boundary`` holds the level, ``region`` the row's value in it.
+
+    Kept columns come first.
+    """
+    rows = ", ".join(f"named_struct('boundary', '{b}', 'region', `{column_for(b)}`)" for b in boundaries)
+    return df.select(*keep, F.expr(f"inline(array({rows}))"))
 
 
 def literal_grid(**axes: Sequence) -> Column:
