@@ -247,6 +247,13 @@ prepared AS (
 
 PREPARE_TRIPS_SQL = f"WITH {_PREPARED}\nSELECT * FROM prepared"
 
+SCAN_TRIPS_SQL = """
+SELECT scenario, trip_id, person, dep_time, trav_time,
+       CASE WHEN isnan(traveled_distance) THEN NULL ELSE traveled_distance END AS traveled_distance,
+       longest_distance_mode, end_activity_type, start_regional_council, end_regional_council,
+       start_sa2, end_sa2
+FROM joined_trips"""
+
 _SEGMENT_REGION = """CASE WHEN e.trip_end = 'start' AND b.boundary = 'regional_council' THEN p.start_regional_council
      WHEN e.trip_end = 'start' THEN p.start_sa2
      WHEN b.boundary = 'regional_council' THEN p.end_regional_council ELSE p.end_sa2 END"""

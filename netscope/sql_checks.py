@@ -26,6 +26,7 @@ ORACLE_SQL: dict[str, str] = {
     "passenger_km": transit.PASSENGER_KM_SQL,
     "passenger_hours": transit.PASSENGER_HOURS_SQL,
     "pt_occupancy": transit.PT_OCCUPANCY_SQL,
+    "scan_trips": trips.SCAN_TRIPS_SQL,
     "prepare_trips": trips.PREPARE_TRIPS_SQL,
     "avg_trip_distance": trips.AVG_TRIP_DISTANCE_SQL,
     "avg_trip_time": trips.AVG_TRIP_TIME_SQL,
