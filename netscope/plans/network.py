@@ -187,7 +187,10 @@ def region_totals(network: DataFrame, pair_rows: DataFrame, modes: Sequence[str]
     keys = ["scenario", "mode", "boundary", "region", "period"]
     measured = expanded.select("scenario", "mode", "boundary", "region", "period", *cols)
 
-    domain = by_boundary(network, ["scenario"], cfg.boundaries).select(
+    # Distinct regions first (a small shuffle running beside the pair stages), so each
+    # region, not each link, is expanded into its mode and period rows.
+    regions = by_boundary(network, ["scenario"], cfg.boundaries).distinct()
+    domain = regions.select(
         "scenario", "boundary", "region",
         F.inline(literal_grid(mode=list(modes), period=list(cfg.period_names))))
     types = {m: ("long" if m.endswith("pairs") else "double") for m in measures}
