@@ -24,15 +24,20 @@ TERTIARY = ("full_time_tertiary", "part_time_tertiary")
 EMPLOYED = ("full_time", "part_time")
 
 
-def decode_regions(df: DataFrame, lookup: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def sa2_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SA2 code lookup ready to join: one row per code (``_code``, ``_sa2``), marked
+    for broadcast only after its size has been checked."""
+    lookup = sa2_lookup(spark, data_dir)
+    return broadcast_if_small(lookup.select(F.col("code").alias("_code"), F.col("region").alias("_sa2")))
+
+
+def decode_regions(df: DataFrame, names: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Replace ``regional_council_simplified`` and ``sa2`` codes with names (null when unknown).
 
-    Keeps the codes as ``council_code`` and ``sa2_code``. The SA2 lookup has one row
-    per code, so the join never multiplies rows; it is broadcast only after its size
-    is checked.
+    ``names`` comes from :func:`sa2_names`. Keeps the codes as ``council_code`` and
+    ``sa2_code``. The lookup has one row per code, so the join never multiplies rows.
     """
-    lk = broadcast_if_small(lookup.select(F.col("code").alias("_code"), F.col("region").alias("_sa2")))
-    j = df.join(lk, df.sa2 == lk._code, "left")
+    j = df.join(names, df.sa2 == names._code, "left")
     rest = [c for c in df.columns if c not in ("regional_council_simplified", "sa2")]
     return j.select(
         *rest,
@@ -44,11 +49,11 @@ def decode_regions(df: DataFrame, lookup: DataFrame, cfg: ReportConfig = DEFAULT
 
 
 def decoded_persons(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return decode_regions(tables.persons(spark, data_dir), sa2_lookup(spark, data_dir), cfg)
+    return decode_regions(tables.persons(spark, data_dir), sa2_names(spark, data_dir), cfg)
 
 
 def decoded_households(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return decode_regions(tables.households(spark, data_dir), sa2_lookup(spark, data_dir), cfg)
+    return decode_regions(tables.households(spark, data_dir), sa2_names(spark, data_dir), cfg)
 
 
 def scan_persons(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -102,9 +107,9 @@ def demographic_totals(persons: DataFrame, households: DataFrame,
 def demographic_counts(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT,
                        with_households: bool = True) -> DataFrame:
     """:func:`demographic_totals` straight from the tables in ``data_dir``."""
-    lookup = sa2_lookup(spark, data_dir)
-    persons = decode_regions(tables.persons(spark, data_dir), lookup, cfg)
-    hh = decode_regions(tables.households(spark, data_dir), lookup, cfg)
+    names = sa2_names(spark, data_dir)
+    persons = decode_regions(tables.persons(spark, data_dir), names, cfg)
+    hh = decode_regions(tables.households(spark, data_dir), names, cfg)
     if not with_households:
         hh = hh.limit(0)
     return demographic_totals(persons, hh, cfg)
@@ -145,11 +150,11 @@ def households_count(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
 def unmapped_population_codes(spark: SparkSession, data_dir: str,
                               cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Council and SA2 codes of persons and households that decode to no region, with row counts."""
-    lookup = sa2_lookup(spark, data_dir)
+    names = sa2_names(spark, data_dir)
     parts = []
     for source, df in (("persons", tables.persons(spark, data_dir)),
                        ("households", tables.households(spark, data_dir))):
-        d = decode_regions(df.select("scenario", "regional_council_simplified", "sa2"), lookup, cfg)
+        d = decode_regions(df.select("scenario", "regional_council_simplified", "sa2"), names, cfg)
         rows = ", ".join([
             "named_struct('boundary', 'regional_council', 'code', council_code, 'name', regional_council)",
             "named_struct('boundary', 'sa2', 'code', sa2_code, 'name', sa2)",
