@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netscope.config import DEFAULT, ReportConfig
 from netscope.functions.checks import require
+from netscope.operators.expand import sql_literal
 
 # Three colon-separated non-negative integers; hours may exceed 23 (the day's overrun).
 CLOCK_PATTERN = r"^[0-9]+:[0-9]+:[0-9]+$"
@@ -52,7 +53,8 @@ def trip_period(hours: Column, cfg: ReportConfig = DEFAULT) -> Column:
     """
     edges = [e for _, bands in cfg.trip_periods for band in bands for e in band]
     if all(float(e).is_integer() and 0 <= e <= 24 for e in edges):
-        names = F.array(*[F.lit(_period_of_hour(cfg, h)).cast("string") for h in range(24)])
+        names = F.expr("array(" + ", ".join(
+            f"CAST({sql_literal(_period_of_hour(cfg, h))} AS STRING)" for h in range(24)) + ")")
         index = F.floor(hours).cast("int") + 1
         return F.when((hours >= 0) & (hours < 24), F.try_element_at(names, index))
     out = None

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from netscope.config import DEFAULT, FREIGHT_AGENT_MARK, ReportConfig
+from netscope.operators.expand import sql_literal
 
 
 def distance_km(metres: Column) -> Column:
@@ -20,10 +21,9 @@ def distance_band(km: Column, upper_km: int = 39) -> Column:
 
 def mode_group(person: Column, raw_mode: Column, cfg: ReportConfig = DEFAULT) -> Column:
     """Reported mode group: freight for freight agents, else the exact raw mode's group, else null."""
-    pairs = []
-    for raw, group in cfg.mode_groups.items():
-        pairs += [F.lit(raw), F.lit(group)]
-    lookup = F.create_map(*pairs)
+    entries = ", ".join(f"{sql_literal(raw)}, {sql_literal(group)}"
+                        for raw, group in cfg.mode_groups.items())
+    lookup = F.expr(f"map({entries})")
     return F.when(person.contains(FREIGHT_AGENT_MARK), F.lit("freight")).otherwise(
         F.try_element_at(lookup, raw_mode)
     )

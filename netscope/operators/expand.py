@@ -22,6 +22,19 @@ def by_boundary(df: DataFrame, keep: Sequence[str | Column], boundaries: Sequenc
     return df.select(*keep, F.expr(f"inline(array({rows}))"))
 
 
+def sql_literal(value) -> str:
+    """A Python string, number or None as Spark SQL literal text."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, float):
+        return f"{value!r}D"
+    return str(value)
+
+
 def literal_grid(**axes: Sequence) -> Column:
     """An array of structs holding every combination of the given literal axes.
 
@@ -32,6 +45,7 @@ def literal_grid(**axes: Sequence) -> Column:
     combos: list[list] = [[]]
     for name in names:
         combos = [c + [v] for c in combos for v in axes[name]]
-    return F.array(*[
-        F.struct(*[F.lit(v).alias(n) for n, v in zip(names, combo)]) for combo in combos
-    ])
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'{n}', {sql_literal(v)}" for n, v in zip(names, combo)) + ")"
+        for combo in combos)
+    return F.expr(f"array({structs})")
