@@ -31,12 +31,17 @@ def model_run(draw):
         rows.append(row)
         if draw(st.booleans()):
             rows.append(row)
-    persons = [(pid, draw(st.integers(1, 3)), 30, draw(st.sampled_from([2, 9, 11, 13])),
-                draw(st.sampled_from([100, 200, 300])),
-                draw(st.sampled_from(["full_time_school", "part_time_tertiary", "none", None])),
-                draw(st.sampled_from(["full_time", "part_time", "none", None])),
-                draw(st.sampled_from(["s1", "s2"])))
-               for pid in draw(st.lists(st.integers(1, 4), min_size=1, max_size=6))]
+    # A person id within a scenario always carries the same attributes; repeats are copies.
+    persons = []
+    for scenario in ("s1", "s2"):
+        for pid in draw(st.lists(st.integers(1, 4), max_size=4, unique=True)):
+            person = (pid, draw(st.integers(1, 3)), 30, draw(st.sampled_from([2, 9, 11, 13])),
+                      draw(st.sampled_from([100, 200, 300])),
+                      draw(st.sampled_from(["full_time_school", "part_time_tertiary", "none", None])),
+                      draw(st.sampled_from(["full_time", "part_time", "none", None])), scenario)
+            persons += [person] * draw(st.integers(1, 2))
+    if not persons:
+        persons = [(1, 1, 30, 2, 100, "none", "none", "s1")]
     households = [(draw(st.one_of(st.none(), st.integers(1, 3))), draw(st.sampled_from([2, 9, 15])),
                    draw(st.sampled_from([100, 300])), "low", draw(st.sampled_from(["s1", "s2"])))
                   for _ in range(draw(st.integers(0, 5)))]
