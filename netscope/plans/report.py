@@ -216,3 +216,84 @@ def export_report(report: DataFrame, csv_path: str | None = None, parquet_path:
         write_csv(stored, csv_path, single_file)
     if parquet_path:
         write_parquet(keys_as_text(stored, KEYS), parquet_path, single_file)
+
+
+# DuckDB statements stating what the labelled reports and the comparison return,
+# composed from the statements of the single reports (default configuration; the
+# comparison spells out the scenarios base-ref, future-pricing and future-ref).
+
+def _from(sql: str, group: str, metric: str, period: str, mode: str, where: str = "TRUE") -> str:
+    return (f'SELECT scenario, {group} AS "Group", boundary AS "Boundaries", region AS "Region", '
+            f'{metric} AS "Metric", {period} AS "Time Period", {mode} AS "Mode", '
+            f"CAST(value AS DOUBLE) AS value FROM ({sql}) AS t WHERE {where}")
+
+
+def _road_sql() -> str:
+    from netscope.plans import road
+    pv = _text(PV_GROUP)
+    parts = [
+        _from(road.VEHICLE_KM_SQL, pv, "'Vehicle Kilometers Travelled'", "period", "'pv'"),
+        _from(road.VEHICLE_HOURS_SQL, pv, "'Vehicle Hours Travelled'", "period", "'pv'"),
+        _from(road.ROAD_KM_SQL, pv, "'Road Kilometers'", "NULL", "NULL"),
+        _from(road.LANE_KM_SQL, pv, "'Lane Kilometers'", "NULL", "NULL"),
+    ]
+    for th in DEFAULT.thresholds:
+        c = _cap(th)
+        where = f"threshold = {th!r}"
+        parts += [
+            _from(road.CONGESTED_KM_SHARE_SQL, pv, _text(f"% of Vehicles Kilometers Travelled (> {c}% cap)."),
+                  "period", "'pv'", where),
+            _from(road.CONGESTED_HOURS_SHARE_SQL, pv, _text(f"% of Vehicles Hours Travelled (> {c}% cap)."),
+                  "period", "'pv'", where),
+            _from(road.CONGESTED_ROAD_SHARE_SQL, pv, _text(f"% of Road Km. (> {c}% cap)."),
+                  "period", "'pv'", where),
+        ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _transit_sql() -> str:
+    from netscope.plans import transit
+    group = "'Assignment (' || mode || ')'"
+    return "\nUNION ALL\n".join(
+        _from(sql, group, _text(metric), "period", "mode")
+        for sql, metric in ((transit.SERVICE_KM_SQL, "Service Kilometers Travelled"),
+                            (transit.SERVICE_HOURS_SQL, "Service Hours Travelled"),
+                            (transit.PASSENGER_KM_SQL, "Passengers Kilometers Travelled"),
+                            (transit.PASSENGER_HOURS_SQL, "Passengers Hours Travelled")))
+
+
+def _trip_sql() -> str:
+    from netscope.plans import trips as trip_reports
+    suffix = "' (' || trip_end || ') in ' || boundary"
+    return "\nUNION ALL\n".join(
+        _from(sql, f"'{name}' || {suffix}", "activity", "period", "mode")
+        for sql, name in ((trip_reports.AVG_TRIP_DISTANCE_SQL, "Average trips distance"),
+                          (trip_reports.AVG_TRIP_TIME_SQL, "Average trips time"),
+                          (trip_reports.TRIP_COUNTS_SQL, "Mode by trips counts for trip")))
+
+
+def _demographics_sql() -> str:
+    from netscope.plans import population as people
+    return "\nUNION ALL\n".join(
+        _from(sql, "'Demographics'", _text(metric), "NULL", "NULL")
+        for sql, metric in ((people.POPULATION_SQL, "Population"),
+                            (people.HOUSEHOLDS_COUNT_SQL, "Households"),
+                            (people.SCHOOL_ENROLMENTS_SQL, "School Enrolments"),
+                            (people.UNIVERSITY_ENROLMENTS_SQL, "University Enrolments"),
+                            (people.EMPLOYMENT_SQL, "Employments")))
+
+
+PV_REPORT_SQL = _road_sql()
+PT_REPORT_SQL = _transit_sql()
+ASSIGNMENT_REPORT_SQL = PV_REPORT_SQL + "\nUNION ALL\n" + PT_REPORT_SQL
+TRIP_REPORT_SQL = _trip_sql()
+DEMOGRAPHICS_REPORT_SQL = _demographics_sql()
+METRIC_TABLE_SQL = "\nUNION ALL\n".join([ASSIGNMENT_REPORT_SQL, TRIP_REPORT_SQL, DEMOGRAPHICS_REPORT_SQL])
+
+_COMPARED = ("base-ref", "future-pricing", "future-ref")
+_KEY_LIST = ", ".join(f'"{k}"' for k in KEYS)
+SCENARIO_REPORT_SQL = (
+    f"WITH m AS ({METRIC_TABLE_SQL})\nSELECT {_KEY_LIST}, "
+    + ", ".join(f"max(value) FILTER (WHERE scenario = '{s}') AS \"{s}\"" for s in _COMPARED)
+    + f"\nFROM m GROUP BY {_KEY_LIST}\nHAVING "
+    + " AND ".join(f"count(*) FILTER (WHERE scenario = '{s}') > 0" for s in _COMPARED))
