@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from netscope.config import DEFAULT, FREIGHT_AGENT_MARK, ReportConfig
 from netscope.functions.clock import clock_hour_field, clock_hours, trip_period
 from netscope.functions.trips import distance_band, distance_km, is_known_mode, mode_group
-from netscope.operators.expand import literal_grid
-from netscope.operators.fill import sum_with_domain
+from netscope.operators.expand import sql_literal
 from netscope.operators.rank import top_k
 from netscope.sources import tables
 
@@ -65,6 +64,11 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
     ``<end>_<boundary>`` value (the activity is always the trip's end activity). The
     domain of a scenario and level is every start and end value over all its trips,
     null included; the null region always reports 0.
+
+    The trips are read once: a first aggregation keeps segment measures for trips in
+    a segment and collapses every other trip end to a bare (scenario, boundary,
+    region) marker. Each aggregated row then contributes the zero rows of its region
+    and a final aggregation merges measures and zeros.
     """
     ends = [(b, e) for b in cfg.boundaries for e in cfg.trip_ends]
     in_segment = (
@@ -74,25 +78,38 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
     )
     rows = ", ".join(
         f"named_struct('boundary', '{b}', 'trip_end', '{e}', 'region', `{e}_{b}`)" for b, e in ends)
-    measured = (
-        prepared.filter(in_segment)
-        .select("scenario", "mode", F.col("end_activity_type").alias("activity"), "period",
-                "distance_km", "trav_hours", F.expr(f"inline(array({rows}))"))
-        .filter(F.col("region").isNotNull())
-        .select(*SEGMENT_KEYS, F.lit(1).cast("long").alias("trips"),
-                F.col("distance_km").alias("km"), F.col("trav_hours").alias("hours"))
-    )
-    sides = ", ".join(
-        f"named_struct('boundary', '{b}', 'region', `{e}_{b}`)" for b, e in ends)
-    regions = prepared.select("scenario", F.expr(f"inline(array({sides}))")).distinct()
-    domain = regions.select(
+    sides = prepared.select(
+        "scenario", "mode", F.col("end_activity_type").alias("activity"), "period",
+        "distance_km", "trav_hours", in_segment.alias("_in_segment"),
+        F.expr(f"inline(array({rows}))"))
+    counted = F.col("_in_segment") & F.col("region").isNotNull()
+    first = sides.groupBy(
         "scenario", "boundary", "region",
-        F.inline(literal_grid(trip_end=list(cfg.trip_ends), mode=list(cfg.trip_modes),
-                              activity=list(cfg.trip_activities),
-                              period=list(cfg.trip_period_names))),
+        *[F.when(counted, F.col(c)).alias(c) for c in ("trip_end", "mode", "activity", "period")],
+    ).agg(
+        F.sum(F.when(counted, 1).otherwise(0)).cast("long").alias("trips"),
+        F.sum(F.when(counted, F.col("distance_km")).otherwise(0.0)).alias("km"),
+        F.sum(F.when(counted, F.col("trav_hours")).otherwise(0.0)).alias("hours"),
     )
-    return sum_with_domain(measured, domain, SEGMENT_KEYS, ["trips", "km", "hours"],
-                           {"trips": "long"})
+    grid = []
+    for trip_end in cfg.trip_ends:
+        for mode in cfg.trip_modes:
+            for activity in cfg.trip_activities:
+                for period in cfg.trip_period_names:
+                    grid.append(
+                        f"named_struct('trip_end', {sql_literal(trip_end)}, 'mode', {sql_literal(mode)}, "
+                        f"'activity', {sql_literal(activity)}, 'period', {sql_literal(period)}, "
+                        f"'trips', 0L, 'km', 0D, 'hours', 0D)")
+    own = ("named_struct('trip_end', trip_end, 'mode', mode, 'activity', activity, "
+           "'period', period, 'trips', trips, 'km', km, 'hours', hours)")
+    # Each aggregated row emits its own measures (when it is a segment) and the zero
+    # rows of its region, in one generator, so the trips are scanned only once.
+    emitted = first.select(
+        "scenario", "boundary", "region",
+        F.expr(f"inline(concat(filter(array({own}), x -> x.trip_end IS NOT NULL), "
+               f"array({', '.join(grid)})))"))
+    return emitted.groupBy(*SEGMENT_KEYS).agg(
+        F.expr("sum(trips) AS trips"), F.expr("sum(km) AS km"), F.expr("sum(hours) AS hours"))
 
 
 def _segment_report(spark, data_dir, cfg, value) -> DataFrame:
