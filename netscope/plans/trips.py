@@ -65,10 +65,10 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
     domain of a scenario and level is every start and end value over all its trips,
     null included; the null region always reports 0.
 
-    The trips are read once: a first aggregation keeps segment measures for trips in
-    a segment and collapses every other trip end to a bare (scenario, boundary,
-    region) marker. Each aggregated row then contributes the zero rows of its region
-    and a final aggregation merges measures and zeros.
+    The trips are read once: a first aggregation sums segment measures and collapses
+    every trip end into one (scenario, boundary, region) marker per region; each
+    marker then becomes its region's zero rows and a final aggregation merges
+    measures and zeros.
     """
     ends = [(b, e) for b in cfg.boundaries for e in cfg.trip_ends]
     in_segment = (
@@ -82,14 +82,20 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
         "scenario", "mode", F.col("end_activity_type").alias("activity"), "period",
         "distance_km", "trav_hours", in_segment.alias("_in_segment"),
         F.expr(f"inline(array({rows}))"))
+    # Every trip end yields a bare region marker; ends in a segment also yield their
+    # measures. Markers alone carry the zero rows, one set per region.
     counted = F.col("_in_segment") & F.col("region").isNotNull()
-    first = sides.groupBy(
+    tagged = sides.select(
+        "*", F.explode(F.when(counted, F.array(F.lit(False), F.lit(True)))
+                       .otherwise(F.array(F.lit(True)))).alias("_marker"))
+    measure = ~F.col("_marker")
+    first = tagged.groupBy(
         "scenario", "boundary", "region",
-        *[F.when(counted, F.col(c)).alias(c) for c in ("trip_end", "mode", "activity", "period")],
+        *[F.when(measure, F.col(c)).alias(c) for c in ("trip_end", "mode", "activity", "period")],
     ).agg(
-        F.sum(F.when(counted, 1).otherwise(0)).cast("long").alias("trips"),
-        F.sum(F.when(counted, F.col("distance_km")).otherwise(0.0)).alias("km"),
-        F.sum(F.when(counted, F.col("trav_hours")).otherwise(0.0)).alias("hours"),
+        F.sum(F.when(measure, 1).otherwise(0)).cast("long").alias("trips"),
+        F.sum(F.when(measure, F.col("distance_km")).otherwise(0.0)).alias("km"),
+        F.sum(F.when(measure, F.col("trav_hours")).otherwise(0.0)).alias("hours"),
     )
     grid = []
     for trip_end in cfg.trip_ends:
@@ -102,12 +108,12 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
                         f"'trips', 0L, 'km', 0D, 'hours', 0D)")
     own = ("named_struct('trip_end', trip_end, 'mode', mode, 'activity', activity, "
            "'period', period, 'trips', trips, 'km', km, 'hours', hours)")
-    # Each aggregated row emits its own measures (when it is a segment) and the zero
-    # rows of its region, in one generator, so the trips are scanned only once.
+    # A measure row passes through; a region marker becomes the region's zero rows.
+    # One consumer of the first aggregation, so the trips are scanned only once.
     emitted = first.select(
         "scenario", "boundary", "region",
-        F.expr(f"inline(concat(filter(array({own}), x -> x.trip_end IS NOT NULL), "
-               f"array({', '.join(grid)})))"))
+        F.expr(f"inline(CASE WHEN trip_end IS NOT NULL THEN array({own}) "
+               f"ELSE array({', '.join(grid)}) END)"))
     return emitted.groupBy(*SEGMENT_KEYS).agg(
         F.expr("sum(trips) AS trips"), F.expr("sum(km) AS km"), F.expr("sum(hours) AS hours"))
 
