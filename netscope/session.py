@@ -33,11 +33,13 @@ def build_session(master: str | None = None, app_name: str = "netscope",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables, from the session.
 
-    Uses the context's checkpoint folder or ``spark.checkpoint.dir``. Only a local
-    session may fall back to a fresh temporary folder; a cluster must name a shared one.
+    This is ``spark.checkpoint.dir`` itself, which stays the same from one application
+    to the next, so a restarted job finds what the stopped one left. Where it is unset,
+    the context's checkpoint folder serves. Only a local session may fall back to a
+    fresh temporary folder; a cluster must name a shared one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
