@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import exact_dedup
+from netscope.llm import exact_dedup, packing, tables
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with equal texts: which one stays, and how many there are."""
     return exact_dedup.label_copies(spark, f"{data_dir}/documents.parquet").select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens placed into training sequences of 4096."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(tables.read(spark, data_dir, "documents"), path)
+    return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
