@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import exact_dedup, packing, tables
+from netscope.llm import exact_dedup, packing, simhash, tables
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +22,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = packing.pack(tables.read(spark, data_dir, "documents"), path)
     return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(spark, tables.read(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
