@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import exact_dedup, packing, simhash, tables
+from netscope.llm import decontamination, exact_dedup, packing, simhash, tables
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +29,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(spark, tables.read(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 13 words that a benchmark item contains."""
+    found = decontamination.benchmark_passages(spark, tables.read(spark, data_dir, "documents"),
+                                               tables.read(spark, data_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))

@@ -23,3 +23,25 @@ def word_spans(body: np.ndarray, offsets: np.ndarray, separators: np.ndarray = B
     first[cut] = last[cut] = True
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
     return starts, ends, np.searchsorted(starts, offsets)
+
+# Polynomial hashes modulo 2^64: powers of an odd base and of its inverse, and a random value per byte.
+_BASE = 0x9E3779B97F4A7C15
+_BYTE_VALUES = np.random.default_rng(0).integers(0, 2**64, 256, dtype=np.uint64)
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spread a hash over all 64 bits."""
+    h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return h ^ h >> np.uint64(32)
+
+
+def word_hashes(body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every word."""
+    if len(_powers[0]) < len(body):
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+            factors = np.full(len(body), base, np.uint64)
+            factors[0] = 1
+            _powers[i] = np.cumprod(factors)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[body] * _powers[0][:len(body)])])
+    return mix((sums[ends] - sums[starts]) * _powers[1][starts])
