@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import decontamination, exact_dedup, packing, simhash, tables
+from netscope.llm import decontamination, exact_dedup, packing, quality, simhash, tables
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +16,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_with_default_tokenizer(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed with the lower-case word tokenizer of ``tokenizer_dir`` or $TOKENIZER_DIR."""
+    return packing.pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed into training sequences of 4096."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(tables.read(spark, data_dir, "documents"), path)
-    return pieces.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "doc_tokens", "sequence_id", "offset")
+    return pack_with_default_tokenizer(tables.read(spark, data_dir, "documents")).select(
+        F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +43,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be labelled good, learnt from four fifths of the labels."""
+    docs = tables.read(spark, data_dir, "documents")
+    scored = quality.score(docs, quality.train(docs, tables.read(spark, data_dir, "labels")))
+    return scored.select(F.col("id").alias("doc_id"), (quality.fold(F.col("id")) == 0).alias("held_out"), "score",
+                         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
