@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import decontamination, exact_dedup, packing, quality, simhash, tables
+from netscope.llm import decontamination, exact_dedup, html_text, packing, quality, simhash, tables
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +51,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score(docs, quality.train(docs, tables.read(spark, data_dir, "labels")))
     return scored.select(F.col("id").alias("doc_id"), (quality.fold(F.col("id")) == 0).alias("held_out"), "score",
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.main_texts(tables.read(spark, data_dir, "pages"), keep=("url",))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
