@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import decontamination, exact_dedup, html_text, packing, quality, simhash, tables
+from netscope.llm import decontamination, exact_dedup, html_text, packing, quality, simhash, tables, token_counts
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.main_texts(tables.read(spark, data_dir, "pages"), keep=("url",))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole document."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.count_by_line(tables.read(spark, data_dir, "documents"), path).select(
+        F.col("id").alias("doc_id"), "line", "start", "end", "n_tokens")
