@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import decontamination, exact_dedup, html_text, packing, quality, simhash, tables, token_counts
+from netscope.llm import decontamination, exact_dedup, html_text, packing, personal_data, quality, simhash, tables, token_counts
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,11 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_counts.count_by_line(tables.read(spark, data_dir, "documents"), path).select(
         F.col("id").alias("doc_id"), "line", "start", "end", "n_tokens")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses, numbers and disclosing words in every document, as spans."""
+    found = personal_data.personal_spans(spark, tables.read(spark, data_dir, "documents"))
+    counts = {f"n_{kind}": F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)") for kind in personal_data.PATTERNS}
+    return found.withColumns(counts).select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.listed("base"), 256).alias("base_sha256"),
+                                            personal_data.listed("spans").alias("spans"))
