@@ -79,17 +79,17 @@ class Classifier:
         """Plain stochastic gradient descent, one document a step, at a falling rate."""
         part = pa.RecordBatch.from_arrays([pa.array(labels), texts], ["label", "text"])
         docs = []
-        for piece in text_slices(iter([part])):
+        for piece in text_slices(iter([part]), 1 << 18):  # the driver's memory is small
             found, at = features(piece.column(1))
-            docs += [(np.unique(found[a:b], return_counts=True), y)
-                     for a, b, y in zip(at[:-1], at[1:], piece.column(0).to_pylist())]
+            for a, b, y in zip(at[:-1], at[1:], piece.column(0).to_pylist()):
+                rows, counts = np.unique(found[a:b], return_counts=True)
+                docs.append((rows, (counts / max(1, b - a)).astype(np.float32), y))
         steps, done = epochs * len(docs), 0
         for _ in range(epochs):
             for i in self.rng.permutation(len(docs)):
-                (rows, counts), label = docs[i]
+                rows, share, label = docs[i]
                 step = np.float32(rate * (1 - done / steps))
                 done += 1
-                share = (counts / max(1, counts.sum())).astype(np.float32)
                 mean = share @ self.vectors[rows]
                 output = self.layer @ mean + self.bias
                 error = np.exp(output - output.max())
