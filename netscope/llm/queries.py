@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import decontamination, exact_dedup, html_text, packing, personal_data, quality, simhash, tables, token_counts
+from netscope.llm import (decontamination, exact_dedup, fm_index, html_text, packing, personal_data, quality, simhash,
+                          suffix_dedup, tables, token_counts)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"n_{kind}": F.expr(f"cast(size(filter(base, x -> x.kind = '{kind}')) as long)") for kind in personal_data.PATTERNS}
     return found.withColumns(counts).select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.listed("base"), 256).alias("base_sha256"),
                                             personal_data.listed("spans").alias("spans"))
+
+
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur elsewhere."""
+    return fm_index.drop_repeated_words(spark, tables.read(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("n_elements").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def texts_without_earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that earlier documents have."""
+    return suffix_dedup.drop_repeated_bytes(spark, tables.read(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), F.col("n_elements").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
