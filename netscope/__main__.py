@@ -1,6 +1,10 @@
 """Command line: compare the scenarios of a model run and write the report.
 
     python -m netscope DATA_DIR OUT_DIR [--scenarios base-ref future-ref ...] [--master local[8]]
+    python -m netscope DATA_DIR OUT_DIR --folders RUNS_DIR --scenarios base-ref future-ref ...
+
+The second form reads the model's own CSV folders, one in RUNS_DIR for each scenario, and
+only the boundary layers from DATA_DIR; it keeps the tables in ``OUT_DIR/tables``.
 
 Writes ``OUT_DIR/report.csv`` (keys first, missing values empty),
 ``OUT_DIR/report.parquet`` (keys as text) and the boundary layers as
@@ -13,6 +17,8 @@ import argparse
 
 from netscope.plans import boundaries, report
 from netscope.session import build_session
+from netscope.sources.folders import convert_scenario_folders
+from netscope.sources.tables import table_path
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -20,14 +26,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the model's <table>.parquet inputs")
     parser.add_argument("out_dir", help="folder for the report and boundary files")
     parser.add_argument("--scenarios", nargs="*", help="scenarios to compare (default: all)")
+    parser.add_argument("--folders", metavar="RUNS_DIR", help="folder holding one CSV folder per scenario")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    if args.folders and not args.scenarios:
+        parser.error("--folders needs --scenarios")
 
     spark = build_session(args.master)
     out = args.out_dir.rstrip("/")
-    comparison = report.scenario_report(spark, args.data_dir, args.scenarios)
+    data = args.data_dir
+    if args.folders:
+        data = convert_scenario_folders(spark, args.folders, args.scenarios, f"{out}/tables")
+        for layer in ("sa2_layer", "council_layer"):
+            spark.read.parquet(table_path(args.data_dir, layer)).write.mode("overwrite").parquet(table_path(data, layer))
+    comparison = report.scenario_report(spark, data, args.scenarios)
     report.export_report(comparison, csv_path=f"{out}/report.csv", parquet_path=f"{out}/report.parquet")
-    boundaries.boundary_export(spark, args.data_dir, out_dir=out)
+    boundaries.boundary_export(spark, data, out_dir=out)
 
 
 if __name__ == "__main__":

@@ -1,10 +1,7 @@
-"""Top-k per group that stays safe when one group holds a large share of the rows.
+"""Top-k per group.
 
-A plain ``row_number()`` window sorts each whole group in one task. Here rows are
-first ranked inside (group, bucket) slices, where the bucket is a hash of a
-spreading column, and only the best ``k`` of each slice go on to the final
-per-group ranking. The answer is exact; the final window sees at most
-``k * buckets`` rows per group.
+Spark keeps only the best rows of each group in every task before it shuffles them, so a
+group with a large share of the rows does not gather in one task.
 """
 
 from __future__ import annotations
@@ -16,18 +13,7 @@ from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-          spread: Sequence[str], buckets: int = 64, rank_col: str = "rank") -> DataFrame:
+          rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within each ``group`` by ``order`` (which must break all ties)."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets))
-    sliced = df.withColumn("_slice", bucket)
-    local = Window.partitionBy(*group, "_slice").orderBy(*order)
-    survivors = (
-        sliced.withColumn("_local_rank", F.row_number().over(local))
-        .filter(F.col("_local_rank") <= k)
-        .drop("_local_rank", "_slice")
-    )
-    final = Window.partitionBy(*group).orderBy(*order)
-    return (
-        survivors.withColumn(rank_col, F.row_number().over(final))
-        .filter(F.col(rank_col) <= k)
-    )
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col(rank_col) <= k)

@@ -120,11 +120,14 @@ def with_hour_ratios(p: DataFrame) -> DataFrame:
 
 
 def period_rows_sql(cfg: ReportConfig = DEFAULT, with_times: bool = False,
-                    with_passengers: bool = False) -> str:
-    """SQL generator expression giving one row per period of a pair, with its measures.
+                    with_passengers: bool = False,
+                    fields: Sequence[str] = ("vkt", "vht", "pkt", "pht", "vc")) -> str:
+    """SQL generator expression giving one row per period of a pair, with the measures ``fields``.
+
+    Spark computes every field of such a row, so reports name only those they need.
 
     Expects the pair's hour columns, ``length``, ``r00..r23`` and, as requested, the
-    ``time`` and ``pax`` companion structs. Fields: period, vkt, vht, pkt, pht, vc.
+    ``time`` and ``pax`` companion structs.
     """
     structs = []
     for name, hours in cfg.link_periods:
@@ -140,50 +143,46 @@ def period_rows_sql(cfg: ReportConfig = DEFAULT, with_times: bool = False,
         else:
             pkt = pht = "0D"
         vc = "(" + " + ".join("r" + c[1:] for c in hc) + f") / {float(len(hours))}D"
-        structs.append(
-            f"named_struct('period', '{name}', 'vkt', {vkt}, 'vht', {vht}, "
-            f"'pkt', {pkt}, 'pht', {pht}, 'vc', {vc})"
-        )
+        terms = {"vkt": vkt, "vht": vht, "pkt": pkt, "pht": pht, "vc": vc}
+        structs.append(f"named_struct('period', '{name}', "
+                       + ", ".join(f"'{f}', {terms[f]}" for f in fields) + ")")
     return "inline(array(" + ", ".join(structs) + "))"
 
 
 def region_totals(network: DataFrame, pair_rows: DataFrame, modes: Sequence[str],
                   cfg: ReportConfig = DEFAULT, with_times: bool = False,
                   with_passengers: bool = False,
-                  thresholds: Sequence[float] | None = None) -> DataFrame:
-    """Every link measure per (scenario, mode, boundary, region, period), zero-filled.
+                  thresholds: Sequence[float] | None = None,
+                  measures: Sequence[str] = BASE_MEASURES) -> DataFrame:
+    """The link ``measures`` per (scenario, mode, boundary, region, period), zero-filled.
 
     The domain is every region value of each scenario's whole link table, null
     included, for each requested mode and period. Pairs with a null region are left
     out, so the null region always reports 0.
 
-    Columns: keys, ``pairs`` (pair count), ``vkt``, ``vht``, ``pkt``, ``pht``,
+    Columns: keys and, as asked for, ``pairs`` (pair count), ``vkt``, ``vht``, ``pkt``, ``pht``,
     ``length`` (metres), ``lane_m`` (lane metres) and, for threshold number ``i``,
     ``c{i}_pairs``, ``c{i}_vkt``, ``c{i}_vht``, ``c{i}_length`` over congested pairs
     (period mean volume over capacity strictly above the threshold).
     """
     thresholds = list(cfg.thresholds if thresholds is None else thresholds)
+    measures = list(measures)
+    fields = [m for m in measures if m in ("vkt", "vht", "pkt", "pht")] + ["vc"] * bool(thresholds)
     keep = ["scenario", "mode", "regional_council", "sa2", "length",
             F.expr("length * coalesce(lanes, 0D)").alias("lane_m")]
-    expanded = with_hour_ratios(pair_rows).select(
-        *keep, F.expr(period_rows_sql(cfg, with_times, with_passengers)))
+    expanded = (with_hour_ratios(pair_rows) if thresholds else pair_rows).select(
+        *keep, F.expr(period_rows_sql(cfg, with_times, with_passengers, fields)))
     expanded = by_boundary(
-        expanded,
-        ["scenario", "mode", "period", "vkt", "vht", "pkt", "pht", "vc", "length", "lane_m"],
-        cfg.boundaries,
+        expanded, ["scenario", "mode", "period", *fields, "length", "lane_m"], cfg.boundaries,
     ).filter(F.col("region").isNotNull())
 
-    measures = list(BASE_MEASURES)
-    cols = [F.lit(1).cast("long").alias("pairs"), "vkt", "vht", "pkt", "pht", "length", "lane_m"]
+    cols = [F.lit(1).cast("long").alias("pairs") if m == "pairs" else F.col(m) for m in measures]
+    shared = [m for m in ("vkt", "vht", "length") if m in measures]
     for i, t in enumerate(thresholds):
         hot = f"vc > {float(t)}D"
-        cols += [
-            F.expr(f"CASE WHEN {hot} THEN 1L ELSE 0L END").alias(f"c{i}_pairs"),
-            F.expr(f"CASE WHEN {hot} THEN vkt ELSE 0D END").alias(f"c{i}_vkt"),
-            F.expr(f"CASE WHEN {hot} THEN vht ELSE 0D END").alias(f"c{i}_vht"),
-            F.expr(f"CASE WHEN {hot} THEN length ELSE 0D END").alias(f"c{i}_length"),
-        ]
-        measures += [f"c{i}_pairs", f"c{i}_vkt", f"c{i}_vht", f"c{i}_length"]
+        cols += [F.expr(f"CASE WHEN {hot} THEN 1L ELSE 0L END").alias(f"c{i}_pairs"),
+                 *(F.expr(f"CASE WHEN {hot} THEN {m} ELSE 0D END").alias(f"c{i}_{m}") for m in shared)]
+        measures += [f"c{i}_pairs", *(f"c{i}_{m}" for m in shared)]
     keys = ["scenario", "mode", "boundary", "region", "period"]
     measured = expanded.select("scenario", "mode", "boundary", "region", "period", *cols)
 
@@ -228,7 +227,18 @@ def load_pairs(spark: SparkSession, data_dir: str, modes: Sequence[str] | None,
 
 def link_totals(spark: SparkSession, data_dir: str, modes: Sequence[str],
                 cfg: ReportConfig = DEFAULT, with_times: bool = False,
-                with_passengers: bool = False, thresholds=None, scenarios=None) -> DataFrame:
+                with_passengers: bool = False, thresholds=None, scenarios=None,
+                measures: Sequence[str] = BASE_MEASURES) -> DataFrame:
     """:func:`region_totals` straight from the tables in ``data_dir``."""
     net, p = load_pairs(spark, data_dir, modes, with_times, with_passengers, scenarios)
-    return region_totals(net, p, modes, cfg, with_times, with_passengers, thresholds)
+    return region_totals(net, p, modes, cfg, with_times, with_passengers, thresholds, measures)
+
+
+def network_size(spark: SparkSession, data_dir: str, mode: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Metres and lane metres of the links with a volume row of ``mode``, per scenario, boundary
+    and region, zero-filled. Needs no hourly value, so none is read."""
+    net, p = load_pairs(spark, data_dir, [mode])
+    measured = by_boundary(p, ["scenario", "length", F.expr("length * coalesce(lanes, 0D)").alias("lane_m")],
+                           cfg.boundaries).filter(F.col("region").isNotNull())
+    domain = by_boundary(net, ["scenario"], cfg.boundaries).distinct()
+    return sum_with_domain(measured, domain, ["scenario", "boundary", "region"], ["length", "lane_m"])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from netscope.config import DEFAULT, ReportConfig
 from netscope.functions.regions import council_name
 from netscope.operators.expand import by_boundary
-from netscope.operators.joins import broadcast_if_small
 from netscope.plans.boundaries import sa2_lookup
 from netscope.sources import tables
 
@@ -25,10 +24,9 @@ EMPLOYED = ("full_time", "part_time")
 
 
 def sa2_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SA2 code lookup ready to join: one row per code (``_code``, ``_sa2``), marked
-    for broadcast only after its size has been checked."""
+    """The SA2 code lookup ready to join: one row per code (``_code``, ``_sa2``)."""
     lookup = sa2_lookup(spark, data_dir)
-    return broadcast_if_small(lookup.select(F.col("code").alias("_code"), F.col("region").alias("_sa2")))
+    return lookup.select(F.col("code").alias("_code"), F.col("region").alias("_sa2"))
 
 
 def decode_regions(df: DataFrame, names: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -71,7 +69,7 @@ def scan_households(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
 COUNTS = ("population", "school", "tertiary", "employed", "households")
 
 
-def demographic_totals(persons: DataFrame, households: DataFrame,
+def demographic_totals(persons: DataFrame, households: DataFrame | None,
                        cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Counts per (scenario, boundary, region) with ``in_persons`` marking the person domain.
 
@@ -93,14 +91,15 @@ def demographic_totals(persons: DataFrame, households: DataFrame,
         F.lit(0).cast("long").alias("households"),
         F.lit(1).alias("in_persons"),
     )
-    h = by_boundary(households, ["scenario", "household_id"], cfg.boundaries).filter(known)
-    h = h.select(
-        "scenario", "boundary", "region",
-        *[F.lit(0).cast("long").alias(c) for c in COUNTS[:4]],
-        F.when(F.col("household_id").isNotNull(), 1).otherwise(0).cast("long").alias("households"),
-        F.lit(0).alias("in_persons"),
-    )
-    return (p.unionByName(h).groupBy("scenario", "boundary", "region")
+    if households is not None:
+        h = by_boundary(households, ["scenario", "household_id"], cfg.boundaries).filter(known)
+        p = p.unionByName(h.select(
+            "scenario", "boundary", "region",
+            *[F.lit(0).cast("long").alias(c) for c in COUNTS[:4]],
+            F.when(F.col("household_id").isNotNull(), 1).otherwise(0).cast("long").alias("households"),
+            F.lit(0).alias("in_persons"),
+        ))
+    return (p.groupBy("scenario", "boundary", "region")
             .agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("in_persons").alias("in_persons")))
 
 
@@ -109,9 +108,7 @@ def demographic_counts(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
     """:func:`demographic_totals` straight from the tables in ``data_dir``."""
     names = sa2_names(spark, data_dir)
     persons = decode_regions(tables.persons(spark, data_dir), names, cfg)
-    hh = decode_regions(tables.households(spark, data_dir), names, cfg)
-    if not with_households:
-        hh = hh.limit(0)
+    hh = decode_regions(tables.households(spark, data_dir), names, cfg) if with_households else None
     return demographic_totals(persons, hh, cfg)
 
 
@@ -230,7 +227,7 @@ def person_numbering(spark: SparkSession, data_dir: str, block_rows: int = 1 <<
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("scenario", "_file", "_block").orderBy("_row")
     numbered = persons.withColumn("_rn", F.row_number().over(within))
-    j = numbered.join(broadcast_if_small(offsets), ["scenario", "_file", "_block"])
+    j = numbered.join(offsets, ["scenario", "_file", "_block"])
     return j.select(
         "scenario", (F.col("_offset") + F.col("_rn")).cast("long").alias("person_id"),
         "household_id", "age", "regional_council_simplified", "sa2", "student_status",

@@ -48,35 +48,31 @@ def scan_scenarios(spark: SparkSession, data_dir: str,
     the job; NaN measures read as null. A listed scenario absent from a table reports 0.
     By default the scenarios are all those present in any table.
     """
-    counts = []
-    present = []
+    counts = None
     for spec in tables.SCENARIO_TABLES:
-        t = tables.read_table(spark, data_dir, spec)
-        if scenarios is not None:
-            t = t.filter(F.col("scenario").isin(list(scenarios)))
-        counts.append(t.groupBy("scenario").agg(_validated_count(t, spec).alias("rows"))
-                      .select(F.lit(spec.name).alias("table"), "scenario", "rows"))
-        present.append(t.select("scenario"))
-    found = counts[0]
-    for c in counts[1:]:
-        found = found.unionByName(c)
+        t = tables.read_table(spark, data_dir, spec, scenarios)
+        n = t.groupBy("scenario").agg(_validated_count(t, spec).alias("rows")).select(
+            F.lit(spec.name).alias("table"), "scenario", "rows")
+        counts = n if counts is None else counts.unionByName(n)
     if scenarios is not None:
-        listed = spark.createDataFrame([(s,) for s in scenarios], "scenario string")
-    else:
-        listed = present[0]
-        for p in present[1:]:
-            listed = listed.unionByName(p)
-        listed = listed.distinct()
+        listed = spark.createDataFrame([(None, s, 0) for s in scenarios], "table string, scenario string, rows long")
+        counts = counts.unionByName(listed)
+    # One map of counts per scenario, then a row for each table whether it is in the map or not.
+    found = counts.groupBy("scenario").agg(F.expr(
+        "map_from_entries(collect_list(CASE WHEN table IS NOT NULL THEN struct(table, rows) END)) AS found"))
     names = F.array(*[F.lit(s.name) for s in tables.SCENARIO_TABLES])
-    grid = listed.select(F.explode(names).alias("table"), "scenario")
-    return (grid.join(found, ["table", "scenario"], "left")
-            .select("table", "scenario", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    return found.select(F.explode(names).alias("table"), "scenario", "found").select(
+        "table", "scenario", F.coalesce(F.try_element_at("found", F.col("table")), F.lit(0)).cast("long").alias("rows"))
+
+
+# Columns that tell whether two rows of a table are copies, where not all are needed.
+COPY_KEYS = {"joined_trips": ["scenario", "trip_id"], "synthetic_persons": ["scenario", "person_id"]}
 
 
 def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct rows per input table and scenario (nulls equal nulls, NaN equals NaN).
 
-    Each table is grouped by all of its columns once (map-side combining removes
+    Trips and persons are told apart by their ids; every other table is grouped by all of its columns once (map-side combining removes
     local repeats before the shuffle); the group sizes of all tables then go through
     one final aggregation per (table, scenario).
     """
@@ -84,7 +80,7 @@ def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in tables.SCENARIO_TABLES:
         path = tables.table_path(data_dir, spec.name)
         raw = spark.read.schema(tables.stored_schema(spark, path)).parquet(path)
-        cols = [f"`{c}`" for c in raw.columns]
+        cols = [f"`{c}`" for c in COPY_KEYS.get(spec.name, raw.columns)]
         g = (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
              .select(F.lit(spec.name).alias("table"), "scenario", "_n"))
         groups = g if groups is None else groups.unionByName(g)

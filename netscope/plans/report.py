@@ -10,6 +10,7 @@ each, keeping keys present in every scenario (null keys match each other).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +58,18 @@ def _cap(t: float) -> str:
 NULL_TEXT = "CAST(NULL AS STRING)"
 
 
-def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT,
+                       with_road: bool = True, with_transit: bool = True) -> DataFrame:
     """Road and transit indicators as labelled metric rows, from one link aggregation.
 
     Every aggregated row is labelled in a single pass: each candidate label carries
     a ``keep`` flag (road labels for road modes, transit labels for transit modes),
     so the aggregation is computed once.
     """
-    modes = list(cfg.road_modes) + list(cfg.transit_modes)
-    t = link_totals(spark, data_dir, modes, cfg, with_times=True, with_passengers=True)
+    modes = list(cfg.road_modes) * with_road + list(cfg.transit_modes) * with_transit
+    measures = (["vkt", "vht"] + ["pairs", "length", "lane_m"] * with_road + ["pkt", "pht"] * with_transit)
+    t = link_totals(spark, data_dir, modes, cfg, with_times=True, with_passengers=with_transit,
+                    thresholds=None if with_road else (), measures=measures)
     road = "mode IN (" + ", ".join(_text(m) for m in cfg.road_modes) + ")"
     transit = "mode IN (" + ", ".join(_text(m) for m in cfg.transit_modes) + ")"
     pv = _text(PV_GROUP)
@@ -79,7 +83,7 @@ def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
         _label(pv, by_mode("Freight Hours Travelled", "Vehicle Hours Travelled"),
                "period", "mode", "vht", road),
     ]
-    for i, th in enumerate(cfg.thresholds):
+    for i, th in enumerate(cfg.thresholds if with_road else ()):
         c = _cap(th)
         labels += [
             _label(pv, by_mode(f"% of congested Freight Kilometers Travelled (> {c}% cap).",
@@ -98,10 +102,11 @@ def assignment_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
         _label(pv, _text("Road Kilometers"), NULL_TEXT, NULL_TEXT, "length / 1000D", sized),
         _label(pv, _text("Lane Kilometers"), NULL_TEXT, NULL_TEXT, "lane_m / 1000D", sized),
     ]
+    labels *= with_road
     group = "concat('Assignment (', mode, ')')"
     for metric, col in (("Service Kilometers Travelled", "vkt"), ("Service Hours Travelled", "vht"),
                         ("Passengers Kilometers Travelled", "pkt"),
-                        ("Passengers Hours Travelled", "pht")):
+                        ("Passengers Hours Travelled", "pht")) * with_transit:
         labels.append(_label(group, _text(metric), "period", "mode", col, transit))
     return _labelled(t, labels)
 
@@ -146,13 +151,17 @@ def demographic_metrics(spark: SparkSession, data_dir: str, cfg: ReportConfig =
 
 def pv_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Road indicators (travel, network size, congestion) of every scenario as labelled rows."""
-    return assignment_metrics(spark, data_dir, cfg).filter(
-        F.col("Group") == PV_GROUP)
+    return assignment_metrics(spark, data_dir, cfg, with_transit=False)
+
+
+def freight_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The road indicators of freight vehicles under their own labels."""
+    return pv_report(spark, data_dir, replace(cfg, road_modes=("freight",)))
 
 
 def pt_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Transit service and passenger indicators of every scenario as labelled rows."""
-    return assignment_metrics(spark, data_dir, cfg).filter(F.col("Group") != PV_GROUP)
+    return assignment_metrics(spark, data_dir, cfg, with_road=False)
 
 
 def assignment_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -202,7 +211,7 @@ def trip_comparison(spark: SparkSession, data_dir: str, scenarios: Sequence[str]
 
 
 def export_report(report: DataFrame, csv_path: str | None = None, parquet_path: str | None = None,
-                  single_file: bool = True) -> None:
+                  single_file: bool = False) -> None:
     """Write a comparison as CSV (missing values empty) and/or Parquet (keys as text, ``nan``
     for missing keys).
 

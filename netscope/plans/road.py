@@ -1,8 +1,7 @@
 """Road reports: travel, network size and congestion per region and period, and per-link views.
 
 All regional reports share :func:`netscope.plans.network.region_totals`; each one
-reads only the tables it needs and keeps only its own measure, so Catalyst prunes
-the rest of the aggregation away.
+reads only the tables it needs and names the measures to compute.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from netscope.config import DEFAULT, HOURS, ReportConfig, hour_column
 from netscope.functions.links import period_mean_ratio
 from netscope.operators.rank import top_k
 from netscope.plans import sqlparts
-from netscope.plans.network import (link_totals, load_pairs, period_rows_sql, share,
+from netscope.plans.network import (link_totals, load_pairs, network_size, period_rows_sql, share,
                                     with_hour_ratios)
 from netscope.sources import tables
 
@@ -29,25 +28,21 @@ def vehicle_km(spark: SparkSession, data_dir: str, mode: str = "pv",
     region of the scenario's link table gets a row; regions without traffic and the
     null region report 0.
     """
-    t = link_totals(spark, data_dir, [mode], cfg)
+    t = link_totals(spark, data_dir, [mode], cfg, thresholds=(), measures=["vkt"])
     return t.select(*REGION_KEYS, F.col("vkt").alias("value"))
 
 
 def vehicle_hours(spark: SparkSession, data_dir: str, mode: str = "pv",
                   cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Vehicle hours: volume x traversal seconds / 3600 over the period's hours, zero-filled."""
-    t = link_totals(spark, data_dir, [mode], cfg, with_times=True)
+    t = link_totals(spark, data_dir, [mode], cfg, with_times=True, thresholds=(), measures=["vht"])
     return t.select(*REGION_KEYS, F.col("vht").alias("value"))
 
 
-def _first_period(cfg: ReportConfig) -> str:
-    return cfg.period_names[0]
-
-
 def road_km(spark: SparkSession, data_dir: str, mode: str = "pv",
             cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Kilometres of road carrying ``mode``: link length / 1000 once per volume row, zero-filled."""
-    t = link_totals(spark, data_dir, [mode], cfg).filter(F.col("period") == _first_period(cfg))
+    t = network_size(spark, data_dir, mode, cfg)
     return t.select("scenario", "boundary", "region",
                     (F.col("length") / F.lit(1000.0)).alias("value"))
 
@@ -55,7 +50,7 @@ def road_km(spark: SparkSession, data_dir: str, mode: str = "pv",
 def lane_km(spark: SparkSession, data_dir: str, mode: str = "pv",
             cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Lane kilometres carrying ``mode``: length x lanes / 1000 (missing lanes add 0), zero-filled."""
-    t = link_totals(spark, data_dir, [mode], cfg).filter(F.col("period") == _first_period(cfg))
+    t = network_size(spark, data_dir, mode, cfg)
     return t.select("scenario", "boundary", "region",
                     (F.col("lane_m") / F.lit(1000.0)).alias("value"))
 
@@ -78,28 +73,28 @@ def congested_km_share(spark: SparkSession, data_dir: str, mode: str = "pv",
     """Share of vehicle km on pairs whose period mean volume over capacity is strictly above
     each threshold. 0 for regions without pairs and the null region; null when a region
     has pairs but none congested, or its total is 0."""
-    t = link_totals(spark, data_dir, [mode], cfg)
+    t = link_totals(spark, data_dir, [mode], cfg, measures=["pairs", "vkt"])
     return _congested_share(t, "vkt", cfg.thresholds)
 
 
 def congested_hours_share(spark: SparkSession, data_dir: str, mode: str = "pv",
                           cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Share of vehicle hours on congested pairs, per threshold (see :func:`congested_km_share`)."""
-    t = link_totals(spark, data_dir, [mode], cfg, with_times=True)
+    t = link_totals(spark, data_dir, [mode], cfg, with_times=True, measures=["pairs", "vht"])
     return _congested_share(t, "vht", cfg.thresholds)
 
 
 def congested_road_share(spark: SparkSession, data_dir: str, mode: str = "pv",
                          cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Share of road length on congested pairs, per threshold (see :func:`congested_km_share`)."""
-    t = link_totals(spark, data_dir, [mode], cfg)
+    t = link_totals(spark, data_dir, [mode], cfg, measures=["pairs", "length"])
     return _congested_share(t, "length", cfg.thresholds)
 
 
 def average_speed(spark: SparkSession, data_dir: str, mode: str = "pv",
                   cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Average network speed (km/h): vehicle km over vehicle hours; null when the hours are 0."""
-    t = link_totals(spark, data_dir, [mode], cfg, with_times=True)
+    t = link_totals(spark, data_dir, [mode], cfg, with_times=True, thresholds=(), measures=["vkt", "vht"])
     speed = F.when(F.col("vht") == 0, F.lit(None).cast("double")).otherwise(
         F.col("vkt") / F.col("vht"))
     return t.select("scenario", "mode", "boundary", "region", "period", speed.alias("value"))
@@ -191,7 +186,7 @@ def top_congested_links(spark: SparkSession, data_dir: str, mode: str = "pv",
                 .groupBy("scenario", "region", "link_id")
                 .agg(F.max("vc_mean").alias("vc_mean")))
     ranked = top_k(per_link, ["scenario", "region"],
-                   [F.col("vc_mean").desc(), F.col("link_id").asc()], k, spread=["link_id"])
+                   [F.col("vc_mean").desc(), F.col("link_id").asc()], k)
     return ranked.select("scenario", "region", F.col("rank").cast("int"), "link_id", "vc_mean")
 
 

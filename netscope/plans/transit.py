@@ -14,31 +14,33 @@ KEYS = ["scenario", "mode", "boundary", "region", "period"]
 
 def service_km(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Transit vehicle km (vehicles x length / 1000) per mode, region and period, zero-filled."""
-    t = link_totals(spark, data_dir, cfg.transit_modes, cfg)
+    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, thresholds=(), measures=["vkt"])
     return t.select(*KEYS, F.col("vkt").alias("value"))
 
 
 def service_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Transit vehicle hours (vehicles x traversal seconds / 3600), zero-filled."""
-    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_times=True)
+    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_times=True, thresholds=(), measures=["vht"])
     return t.select(*KEYS, F.col("vht").alias("value"))
 
 
 def passenger_km(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Passenger km (passengers x length / 1000), zero-filled."""
-    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_passengers=True)
+    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_passengers=True, thresholds=(), measures=["pkt"])
     return t.select(*KEYS, F.col("pkt").alias("value"))
 
 
 def passenger_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Passenger hours (passengers x traversal seconds / 3600), zero-filled."""
-    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_times=True, with_passengers=True)
+    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_times=True, with_passengers=True,
+                    thresholds=(), measures=["pht"])
     return t.select(*KEYS, F.col("pht").alias("value"))
 
 
 def pt_occupancy(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Average passengers per vehicle: passenger km over service km; null where service km is 0."""
-    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_passengers=True)
+    t = link_totals(spark, data_dir, cfg.transit_modes, cfg, with_passengers=True, thresholds=(),
+                    measures=["vkt", "pkt"])
     value = F.when(F.col("vkt") == 0, F.lit(None).cast("double")).otherwise(F.col("pkt") / F.col("vkt"))
     return t.select(*KEYS, value.alias("value"))
 

@@ -9,6 +9,8 @@ regions report 0 without a join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +58,11 @@ def prepare_trips(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAUL
 SEGMENT_KEYS = ["scenario", "boundary", "trip_end", "mode", "activity", "period", "region"]
 
 
-def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+MEASURES = {"trips": ("1", "0L"), "km": ("distance_km", "0D"), "hours": ("trav_hours", "0D")}  # term and zero
+
+
+def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT,
+                   measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
     """Trip count, km and hours per segment and region, zero-filled over the trip domain.
 
     Segments are the configured mode groups, exact end activities and departure
@@ -65,10 +71,9 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
     domain of a scenario and level is every start and end value over all its trips,
     null included; the null region always reports 0.
 
-    The trips are read once: a first aggregation sums segment measures and collapses
-    every trip end into one (scenario, boundary, region) marker per region; each
-    marker then becomes its region's zero rows and a final aggregation merges
-    measures and zeros.
+    The trips are read once, and each is one row per boundary level and trip end until a
+    first aggregation sums the segments. Its small result also yields one marker per
+    region, which becomes the region's zero rows; a final aggregation merges both.
     """
     ends = [(b, e) for b in cfg.boundaries for e in cfg.trip_ends]
     in_segment = (
@@ -78,25 +83,21 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
     )
     rows = ", ".join(
         f"named_struct('boundary', '{b}', 'trip_end', '{e}', 'region', `{e}_{b}`)" for b, e in ends)
+    dims = ["trip_end", "mode", "activity", "period"]
     sides = prepared.select(
         "scenario", "mode", F.col("end_activity_type").alias("activity"), "period",
-        "distance_km", "trav_hours", in_segment.alias("_in_segment"),
+        *[F.expr(f"{MEASURES[m][0]} AS {m}") for m in measures], in_segment.alias("_in_segment"),
         F.expr(f"inline(array({rows}))"))
-    # Every trip end yields a bare region marker; ends in a segment also yield their
-    # measures. Markers alone carry the zero rows, one set per region.
     counted = F.col("_in_segment") & F.col("region").isNotNull()
-    tagged = sides.select(
-        "*", F.explode(F.when(counted, F.array(F.lit(False), F.lit(True)))
-                       .otherwise(F.array(F.lit(True)))).alias("_marker"))
-    measure = ~F.col("_marker")
-    first = tagged.groupBy(
-        "scenario", "boundary", "region",
-        *[F.when(measure, F.col(c)).alias(c) for c in ("trip_end", "mode", "activity", "period")],
-    ).agg(
-        F.sum(F.when(measure, 1).otherwise(0)).cast("long").alias("trips"),
-        F.sum(F.when(measure, F.col("distance_km")).otherwise(0.0)).alias("km"),
-        F.sum(F.when(measure, F.col("trav_hours")).otherwise(0.0)).alias("hours"),
-    )
+    sums = [F.expr(f"sum({m}) AS {m}") for m in measures]
+    # Trips outside every segment only tell that their region exists: no trip end is kept.
+    by_segment = sides.groupBy("scenario", "boundary", "region",
+                               *[F.when(counted, F.col(c)).alias(c) for c in dims]).agg(*sums)
+    own = ", ".join([*dims, *measures])
+    marker = ", ".join([*(f"CAST(NULL AS STRING) AS {c}" for c in dims), *(f"{MEASURES[m][1]} AS {m}" for m in measures)])
+    first = by_segment.select("scenario", "boundary", "region", F.expr(
+        f"inline(CASE WHEN trip_end IS NULL THEN array(struct({marker})) ELSE array(struct({own}), struct({marker})) END)")
+    ).groupBy("scenario", "boundary", "region", *dims).agg(*sums)
     grid = []
     for trip_end in cfg.trip_ends:
         for mode in cfg.trip_modes:
@@ -105,21 +106,18 @@ def segment_totals(prepared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
                     grid.append(
                         f"named_struct('trip_end', {sql_literal(trip_end)}, 'mode', {sql_literal(mode)}, "
                         f"'activity', {sql_literal(activity)}, 'period', {sql_literal(period)}, "
-                        f"'trips', 0L, 'km', 0D, 'hours', 0D)")
-    own = ("named_struct('trip_end', trip_end, 'mode', mode, 'activity', activity, "
-           "'period', period, 'trips', trips, 'km', km, 'hours', hours)")
+                        + ", ".join(f"'{m}', {MEASURES[m][1]}" for m in measures) + ")")
     # A measure row passes through; a region marker becomes the region's zero rows.
-    # One consumer of the first aggregation, so the trips are scanned only once.
     emitted = first.select(
         "scenario", "boundary", "region",
-        F.expr(f"inline(CASE WHEN trip_end IS NOT NULL THEN array({own}) "
+        F.expr(f"inline(CASE WHEN trip_end IS NOT NULL THEN array(struct({own})) "
                f"ELSE array({', '.join(grid)}) END)"))
     return emitted.groupBy(*SEGMENT_KEYS).agg(
-        F.expr("sum(trips) AS trips"), F.expr("sum(km) AS km"), F.expr("sum(hours) AS hours"))
+        *sums)
 
 
-def _segment_report(spark, data_dir, cfg, value) -> DataFrame:
-    t = segment_totals(prepare_trips(spark, data_dir, cfg), cfg)
+def _segment_report(spark, data_dir, cfg, value, *measures: str) -> DataFrame:
+    t = segment_totals(prepare_trips(spark, data_dir, cfg), cfg, measures)
     return t.select("scenario", "boundary", "trip_end", "mode", "activity", "period", "region",
                     value.alias("value"))
 
@@ -130,17 +128,17 @@ def _mean(total: str) -> F.Column:
 
 def avg_trip_distance(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Mean trip distance (km) per scenario, boundary, trip end, mode group, activity, period, region."""
-    return _segment_report(spark, data_dir, cfg, _mean("km"))
+    return _segment_report(spark, data_dir, cfg, _mean("km"), "trips", "km")
 
 
 def avg_trip_time(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Mean trip travel time (hours) per segment and region, zero-filled."""
-    return _segment_report(spark, data_dir, cfg, _mean("hours"))
+    return _segment_report(spark, data_dir, cfg, _mean("hours"), "trips", "hours")
 
 
 def trip_counts(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Number of trips per segment and region (as a double), zero-filled."""
-    return _segment_report(spark, data_dir, cfg, F.col("trips").cast("double"))
+    return _segment_report(spark, data_dir, cfg, F.col("trips").cast("double"), "trips")
 
 
 def trip_distance_bins(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -236,8 +234,7 @@ def top_od_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                        F.col("end_sa2").alias("destination"))
              .agg(F.count(F.lit(1)).alias("trips")))
     ranked = top_k(pairs, ["scenario"],
-                   [F.col("trips").desc(), F.col("origin").asc(), F.col("destination").asc()],
-                   k, spread=["origin", "destination"])
+                   [F.col("trips").desc(), F.col("origin").asc(), F.col("destination").asc()], k)
     return ranked.select("scenario", F.col("rank").cast("int"), "origin", "destination", "trips")
 
 

@@ -74,8 +74,8 @@ TRIPS = TableSpec(
               ("traveled_distance", "double"), ("longest_distance_mode", "string"),
               ("end_activity_type", "string"),
               ("start_regional_council", "string"), ("end_regional_council", "string"),
-              ("start_sa2", "string"), ("end_sa2", "string")),
-    optional=(("start_activity_type", "string"), ("logged_at", "timestamp_ntz")),
+              ("start_sa2", "string"), ("end_sa2", "string"), ("logged_at", "timestamp_ntz")),
+    optional=(("start_activity_type", "string"),),
     not_null=("trip_id", "person", "dep_time", "trav_time", "traveled_distance"),
 )
 PERSONS = TableSpec(
@@ -147,26 +147,9 @@ def bind_table(raw: DataFrame, spec: TableSpec, source: str | None = None,
     return _bind(raw, spec, source or spec.name, keep)
 
 
-# Stored schemas of the tables read in each Spark application, by path.
-_STORED_SCHEMAS: dict[tuple[str, str], StructType] = {}
-
-
 def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The columns a stored table actually has, looked up once per application.
-
-    Finding a Parquet table's schema runs a small Spark job that reads a file
-    footer; reports read the same tables many times, so the answer is kept for the
-    application. Call :func:`forget_schemas` after rewriting a table with other columns.
-    """
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _STORED_SCHEMAS:
-        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _STORED_SCHEMAS[key]
-
-
-def forget_schemas() -> None:
-    """Drop the remembered stored schemas, so the next read looks them up again."""
-    _STORED_SCHEMAS.clear()
+    """The columns a stored table actually has."""
+    return spark.read.parquet(path).schema
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec,

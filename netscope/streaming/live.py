@@ -3,7 +3,8 @@
 Both jobs read a table folder as a file stream, keep running aggregates in Spark's
 state store and, after every micro-batch, overwrite a result table with the full
 current answer (complete output mode). Progress and state live in a checkpoint
-folder, so a stopped job restarted with the same ``run`` resumes from its last
+folder, so a stopped job restarted with the same ``run`` (or setting
+``netscope.stream.run``), in the same application or a new one, resumes from its last
 committed batch: replayed batches rewrite the same full answer, so rows are
 neither lost nor counted twice.
 
@@ -47,7 +48,8 @@ def _stream_table(spark: SparkSession, data_dir: str, spec: tables.TableSpec,
 
 
 def _run_folder(spark: SparkSession, job: str, run: str | None) -> tuple[str, str]:
-    root = f"{checkpoint_root(spark)}/{job}/{run or uuid.uuid4().hex}"
+    run = run or spark.conf.get("netscope.stream.run", None) or uuid.uuid4().hex
+    root = f"{checkpoint_root(spark)}/{job}/{run}"
     return f"{root}/checkpoint", f"{root}/result"
 
 

@@ -15,7 +15,7 @@ def test_top_k_matches_brute_force_with_a_hot_group(spark):
             for i in range(3000)]
     rows += [("hot", "tie-b", 999.0), ("hot", "tie-a", 999.0), ("tiny", "only", 1.0)]
     df = spark.createDataFrame(rows, "g string, id string, v double")
-    got = top_k(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 5, spread=["id"], buckets=16)
+    got = top_k(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 5)
     got = {(r["g"], r["rank"]): r["id"] for r in got.collect()}
     expected = {}
     for g in {r[0] for r in rows}:
