@@ -31,7 +31,7 @@ from netscope.llm.words import mix, word_hashes, word_spans
 
 SLICE_BYTES = 4 << 20
 SHARD_BYTES = 64 << 20  # documents' bytes for each shard
-PARTS = 16  # pieces in which a shard is indexed, one after the other
+PARTS = 32  # pieces in which a shard is indexed, one after the other
 AT_ONCE = 1 << 20  # elements whose anchors are sought at once
 NO_ID = np.iinfo(np.int64).min  # rows without an id come before all others
 
@@ -164,7 +164,7 @@ def _repeated(group: pa.Table) -> pa.Table:
 def without_repeats(spark: SparkSession, docs: DataFrame, search: Search, id_col: str, text_col: str) -> DataFrame:
     """Every row with its repeated windows cut out: id, n_elements, n_removed, n_spans and kept
     (bytes). Null texts are empty; repeated rows keep a row each."""
-    slices = tables.written(spark, _document_slices(docs, id_col, text_col, search), "slices")
+    slices = tables.bucketed(spark, _document_slices(docs, id_col, text_col, search), "slices", "slice")
     shards = 1 + (slices.agg(F.sum("n_bytes")).first()[0] or 0) // SHARD_BYTES
 
     def anchors(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,3 +25,11 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = shared_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bucketed(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like :func:`written`, but laid out by ``key``, so that joins on it don't move these rows again."""
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", shared_path(spark, name)).saveAsTable(table, format="parquet"))
+    return spark.table(table)
