@@ -92,6 +92,11 @@ def _words(text: str) -> str:
             "w -> w rlike r'^\\p{L}{3,}$')")
 
 
+def _vocabulary(text: str) -> Column:
+    """One row for each different run of letters in a text, in lower case."""
+    return F.explode(F.expr(f"array_distinct(split(lower({text}), r'[^\\p{{L}}]+'))"))
+
+
 def _contexts(marked: DataFrame) -> DataFrame:
     """Different contexts of every entity: entity, context, words. Copies of a context count once."""
     mention = marked.filter("size(base) > 0").select("text", F.explode("base").alias("x"))
@@ -108,7 +113,7 @@ def disclosing_terms(docs: DataFrame, marked: DataFrame, text_col: str) -> DataF
     known = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     together = (contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term")
                 .agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= MIN_CONTEXTS))
-    corpus = (docs.select(F.explode(F.expr(f"array_distinct({_words(text_col)})")).alias("term"))
+    corpus = (docs.select(_vocabulary(text_col).alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     size = docs.agg(F.count(F.lit(1)).alias("n_texts"))
     share = F.expr("ln(least(1D, n_both / n_term) * n_texts / n_entity) / ln(n_texts / n_entity)")
@@ -129,9 +134,9 @@ def personal_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         "text_hash", F.xxhash64("text"))
     marked = with_base_spans(rows)
     terms = tables.written(spark, disclosing_terms(rows, marked, "text"), "disclosing-terms")
-    present = (rows.select("text_hash", F.explode(F.expr(f"array_distinct({_words('text')})")).alias("term"))
+    present = (rows.select("text_hash", _vocabulary("text").alias("term"))
                .join(terms, "term").groupBy("text_hash").agg(F.array_sort(F.collect_set("term")).alias("terms")))
-    pattern = r"concat(r'(?iu)(?<![\p{L}\p{N}])(?:', array_join(terms, '|'), r')(?![\p{L}\p{N}])')"
+    pattern = r"concat(r'(?iu)(?<!\p{L})(?:', array_join(terms, '|'), r')(?!\p{L})')"
     added = (rows.dropDuplicates(["text_hash"]).join(present, "text_hash").withColumn("pattern", F.expr(pattern))
              .withColumn("hits", F.expr("regexp_extract_all(text, pattern, 0)"))
              .select("text_hash", _spans("term", "text", "hits", "pattern").alias("added")))
