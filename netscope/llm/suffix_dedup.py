@@ -38,6 +38,8 @@ def shallow_sort(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarr
     order, group = np.arange(len(at)), np.zeros(len(at), np.int64)
     for start in range(0, depth, 8):
         open_ = _shared(group)
+        if not len(open_):
+            break
         key = words[at[order[open_]] + start].astype(np.uint64)
         by = np.lexsort((key, group[open_]))
         order[open_] = order[open_][by]
