@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from netscope.llm import tables
 
-# State on local disk with a bound on its memory, however many keys there are.
+# State on local disk with a bound on its memory, however many keys there are. Stores take
+# disk space as they fill, not megabytes each ahead of that.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
