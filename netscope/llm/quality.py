@@ -27,12 +27,14 @@ GRAMS = (2, 3, 4)
 SAMPLE_DOCUMENTS = 6000
 SAMPLE_CHARACTERS = 20_000  # labelled texts beyond this length are not trained on, only scored
 THRESHOLD = 0.3
+SLICE_BYTES = 1 << 18  # features take many times the memory of their text
 
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of all texts, and the n + 1 offsets between texts.
+def _feature_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hashed features of all texts, one kind after the other: the features, the word or character
+    at which each begins, and where texts begin and end.
 
     Besides words and character runs, a word equal to the one before it counts as one more
     feature of its own, the same for all words.
@@ -41,9 +43,9 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     body, offsets = flat_bytes(texts)
     starts, ends, before = word_spans(body, offsets)
     hashes = word_hashes(body, starts, ends)
-    words = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32)
+    yield (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.uint32), np.arange(len(hashes)), before
     again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
-    groups = [(words, np.arange(len(words)), before), (np.zeros(len(again), np.uint32), again, before)]
+    yield np.zeros(len(again), np.uint32), again, before
     letters = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
     first = np.concatenate([[0], np.cumsum(np.add.reduceat(
         np.append((body & 0xC0) != 0x80, False).astype(np.int64), offsets[:-1]) * (np.diff(offsets) > 0))])
@@ -54,7 +56,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             h += letters[i:i + len(h)] * _FACTORS[i]
         h = (h ^ h >> np.uint32(15)) * _FACTORS[n - 1]
         at = np.flatnonzero(np.arange(n, n + len(h)) <= text_end[:len(h)])
-        groups.append((h[at] >> shift, at, first))
+        yield h[at] >> shift, at, first
+
+
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of all texts, and the n + 1 offsets between texts."""
+    groups = list(_feature_groups(texts))
     counts = [np.diff(np.searchsorted(at, edges)) for _, at, edges in groups]
     total = np.concatenate([[0], np.cumsum(sum(counts))])
     out = np.empty(total[-1], np.uint32)
@@ -65,6 +72,16 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, total
 
 
+def mean_weights(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The mean weight of each text's features, holding one kind of them at a time."""
+    sums, count = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for values, at, edges in _feature_groups(texts):
+        cut = np.searchsorted(at, edges)
+        sums += np.diff(np.concatenate([[0.0], np.cumsum(weights[values], dtype=np.float64)])[cut])
+        count += np.diff(cut)
+    return sums / np.maximum(1, count)
+
+
 class Classifier:
     """Mean of hashed embeddings and a softmax over two classes."""
 
@@ -79,7 +96,7 @@ class Classifier:
         """Plain stochastic gradient descent, one document a step, at a falling rate."""
         part = pa.RecordBatch.from_arrays([pa.array(labels), texts], ["label", "text"])
         docs = []
-        for piece in text_slices(iter([part]), 1 << 18):  # the driver's memory is small
+        for piece in text_slices(iter([part]), SLICE_BYTES):
             found, at = features(piece.column(1))
             for a, b, y in zip(at[:-1], at[1:], piece.column(0).to_pylist()):
                 rows, counts = np.unique(found[a:b], return_counts=True)
@@ -138,10 +155,8 @@ def score(docs: DataFrame, model: Classifier | None, id_col: str = "doc_id", tex
     weights, constant = model.weights()
 
     def batch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(parts):
-            found, at = features(part.column(1))
-            sums = np.concatenate([[0.0], np.cumsum(weights[found], dtype=np.float64)])
-            mean = np.diff(sums[at]) / np.maximum(1, np.diff(at))
+        for part in text_slices(parts, SLICE_BYTES):
+            mean = mean_weights(part.column(1), weights)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(1 / (1 + np.exp(-mean - constant)))],
                                              ["document", "score"])
 
