@@ -85,10 +85,8 @@ def label_copies(spark: SparkSession, path: str, checkpoint: str | None = None,
         "exact-dedup-keepers")
     docs = _located(spark.read.parquet(path), id_col, text_col, digest)
     carried = ["place", "digest"] + ["document"] * with_document
-    hits = docs.select("digest", "content").join(
-        state.filter("copies > 1").select("digest"), "digest", "left_semi")
-    mixed = tables.written(spark, hits.groupBy("digest").agg(
-        (F.min("content") != F.max("content")).alias("mixed")).filter("mixed").select("digest"), "mixed-digests")
+    mixed = tables.written(spark, docs.groupBy("digest").agg(F.count_distinct("content").alias("texts"))
+                           .filter("texts > 1").select("digest"), "mixed-digests")
     labelled = docs.select(*carried).join(state, "digest")
     if not mixed.isEmpty():
         same = Window.partitionBy("digest", "content")
