@@ -154,12 +154,10 @@ def score(docs: DataFrame, model: Classifier | None, id_col: str = "doc_id", tex
         return docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), F.lit(1.0).alias("score"))
     weights, constant = model.weights()
 
-    def batch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(parts, SLICE_BYTES):
-            mean = mean_weights(part.column(1), weights)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(1 / (1 + np.exp(-mean - constant)))],
-                                             ["document", "score"])
-
-    rows = docs.select(F.struct("*").alias("document"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(batch, f"document {rows.schema['document'].dataType.simpleString()}, score double").select(
-        F.col("document")[id_col].alias("id"), "document", "score")
+    @F.arrow_udf("double")
+    def likely(text: pa.Array) -> pa.Array:
+        parts = text_slices(iter([pa.RecordBatch.from_arrays([text], ["text"])]), SLICE_BYTES)
+        mean = np.concatenate([np.empty(0), *(mean_weights(part.column(0), weights) for part in parts)])
+        return pa.array(1 / (1 + np.exp(-mean - constant)))
+
+    return docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), likely(text_col).alias("score"))
