@@ -25,9 +25,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    stays = simhash.near_duplicates(spark, docs).filter("id = component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(stays, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates. One without an id
+    stays if nothing is near it."""
+    stays = simhash.near_duplicates(spark, docs).filter("id <=> component_id")
+    return docs.join(stays, docs["doc_id"].eqNullSafe(stays["id"]), "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

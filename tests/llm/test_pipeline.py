@@ -20,6 +20,12 @@ def test_stages_keep_clean_documents_once(spark):
     assert pieces.select("key").distinct().count() == docs.count()
 
 
+def test_documents_without_id_are_not_near_copies(spark, documents):
+    texts = ["the first of two texts that have nothing in common", "here stands something else about other things"]
+    docs = documents(texts, ids=[None, 3])
+    assert corpus_pipeline.without_near_copies(spark, docs, "").count() == 2
+
+
 def test_run_ends_in_packed_pieces(spark):
     out = corpus_pipeline.run(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
     assert {"key", "sequence_id", "ids"} <= set(out.columns) and out.count() > 0
