@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from netscope.llm.batches import ragged, text_slices
 
 WINDOW = 4096
+WORDS_AT_ONCE = 4096  # the tokenizer's results take many times the memory of their words
+MARK = "|"  # one token by itself
 PIECE_SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -37,6 +40,7 @@ class CachedTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.capacity = capacity
         self.places: dict[str, int] = {}
         self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
@@ -48,11 +52,12 @@ class CachedTokenizer:
         distinct = words.dictionary.to_pylist()
         places = np.fromiter((self.places.get(w, -1) for w in distinct), np.int64, len(distinct))
         unseen = np.flatnonzero(places < 0)
-        new = [e.ids for e in self.tokenizer.encode_batch_fast([distinct[i] for i in unseen],
-                                                               add_special_tokens=False)]
         places[unseen] = len(self.lengths) + np.arange(len(unseen))
-        lengths = np.concatenate([self.lengths, np.fromiter(map(len, new), np.int64, len(new))])
-        ids = np.concatenate([self.ids, np.array([i for x in new for i in x], np.uint32)])
+        lengths, ids = [self.lengths], [self.ids]
+        for a in range(0, len(unseen), WORDS_AT_ONCE):
+            for out, new in zip((lengths, ids), self._tokenize([distinct[i] for i in unseen[a:a + WORDS_AT_ONCE]])):
+                out.append(new)
+        lengths, ids = np.concatenate(lengths), np.concatenate(ids)
         room = self.capacity - len(self.places)
         if room > 0 and len(unseen):
             self.places.update((distinct[i], int(places[i])) for i in unseen[:room])
@@ -64,6 +69,23 @@ class CachedTokenizer:
         ends = np.concatenate([[0], np.cumsum(counts)])
         return out, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids. The words are encoded as one text with a mark
+        after each, which is far quicker than one by one; those that hold the mark go alone."""
+        joined = f" {MARK} ".join("" if MARK in w else w for w in [*words, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark)
+        lengths = np.diff(marks, prepend=-1) - 1
+        ids = np.delete(ids, marks)
+        alone = [i for i, w in enumerate(words) if MARK in w]
+        if alone:
+            new = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)]
+            at = np.cumsum(lengths)[alone]
+            sizes = np.fromiter(map(len, new), np.int64, len(new))
+            ids = np.insert(ids, np.repeat(at, sizes), np.fromiter(chain.from_iterable(new), np.uint32))
+            lengths[alone] = sizes
+        return lengths, ids
+
 
 class Windows:
     """Open windows of one partition. A piece is (key, start, document tokens, ids)."""

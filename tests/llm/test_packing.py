@@ -10,7 +10,7 @@ from netscope.llm import packing, tables
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", " ", "\n\n", "It's  HERE\tand there", "été İstanbul ΌΣ x\x1cy z", "word " * 9000,
-       "a", "a", "日本語 text 123,45!!"]
+       "a", "a", "日本語 text 123,45!!", "a|b | || |x <|endoftext|> c|", "\u0301 e \u0301x | '"]
 
 
 def whole(texts):
@@ -41,6 +41,13 @@ def test_odd_texts_come_back_whole(spark, documents):
     check(rows, whole(ODD), packing.WINDOW)
 
 
+def test_words_are_encoded_as_if_alone():
+    words = ["a", "|", "", "don't", "x|y|", "||", "1,5", "<|endoftext|>", "\u0301", "é", "\u200b", "-"] * 3
+    cached = packing.CachedTokenizer(TOKENIZER)
+    lengths, ids = cached._tokenize(words)
+    assert [x.tolist() + [2] for x in np.split(ids, np.cumsum(lengths)[:-1])] == whole(words)
+
+
 def test_real_documents_in_small_windows(spark):
     docs = tables.read(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", "documents")
     texts = [r.text for r in docs.orderBy("doc_id").collect()]
