@@ -2,8 +2,8 @@
 
 Patterns find addresses and numbers that identify someone. Words can do the same: whoever
 reads the only nickname that ever stands beside an address knows whose it is. The corpus
-tells how much a word reveals. With N texts, of which n(t) hold the word t, and contexts of a
-protected entity e, of which n(e) are known and n(e, t) hold the word, the word reveals
+tells how much a word reveals. With N different texts, of which n(t) hold the word t, n(e) a
+protected entity e, and n(e, t) the word beside the entity, the word reveals
 
     log(n(e, t) N / (n(e) n(t))) / log(N / n(e))
 
@@ -39,7 +39,7 @@ KINDS = (*PATTERNS, "term")
 
 CONTEXT_WORDS = 8  # on either side of an entity
 CONTEXT_CHARACTERS = 160
-MIN_CONTEXTS = 3  # different contexts of an entity that must hold a word
+MIN_CONTEXTS = 3  # texts that must hold a word beside an entity
 DISCLOSURE = 0.95
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
@@ -97,25 +97,26 @@ def _vocabulary(text: str) -> Column:
     return F.explode(F.expr(f"array_distinct(split(lower({text}), r'[^\\p{{L}}]+'))"))
 
 
-def _contexts(marked: DataFrame) -> DataFrame:
-    """Different contexts of every entity: entity, context, words. Copies of a context count once."""
-    mention = marked.filter("size(base) > 0").select("text", F.explode("base").alias("x"))
+def _contexts(texts: DataFrame) -> DataFrame:
+    """The words beside every entity of every text: entity, text_hash, words."""
+    mention = texts.filter("size(base) > 0").select("text_hash", "text", F.explode("base").alias("x"))
     left = f"slice(reverse({_words(f'substring(text, greatest(1, x.start + 1 - {CONTEXT_CHARACTERS}), least(x.start, {CONTEXT_CHARACTERS}))')}), 1, {CONTEXT_WORDS})"
     right = f"slice({_words(f'substring(text, x.end + 1, {CONTEXT_CHARACTERS})')}, 1, {CONTEXT_WORDS})"
-    return (mention.select(F.concat_ws(":", "x.kind", F.lower("x.value")).alias("entity"),
-                           F.expr(f"array_distinct(concat({left}, {right}))").alias("words"))
-            .withColumn("context", F.xxhash64("words")).dropDuplicates(["entity", "context"]))
+    return (mention.select(F.concat_ws(":", "x.kind", F.lower("x.value")).alias("entity"), "text_hash",
+                           F.expr(f"concat({left}, {right})").alias("words"))
+            .groupBy("entity", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")))
 
 
-def disclosing_terms(docs: DataFrame, marked: DataFrame, text_col: str) -> DataFrame:
-    """Words that give an entity away: term and the highest share of information it reveals."""
-    contexts = _contexts(marked)
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """Words that give an entity away: term and the highest share of information it reveals.
+    ``texts`` has a row for each different text, with its hash and base spans."""
+    contexts = _contexts(texts)
     known = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     together = (contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term")
                 .agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= MIN_CONTEXTS))
-    corpus = (docs.select(_vocabulary(text_col).alias("term"))
+    corpus = (texts.select(_vocabulary("text").alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    size = docs.agg(F.count(F.lit(1)).alias("n_texts"))
+    size = texts.agg(F.count(F.lit(1)).alias("n_texts"))
     share = F.expr("ln(least(1D, n_both / n_term) * n_texts / n_entity) / ln(n_texts / n_entity)")
     return (together.join(known, "entity").join(corpus, "term").crossJoin(F.broadcast(size))  # one row
             .filter("n_texts > n_entity").withColumn("disclosure", share).filter(F.col("disclosure") >= DISCLOSURE)
@@ -132,16 +133,20 @@ def personal_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    marked = with_base_spans(rows)
-    terms = tables.written(spark, disclosing_terms(rows, marked, "text"), "disclosing-terms")
-    present = (rows.select("text_hash", _vocabulary("text").alias("term"))
+    texts = tables.bucketed(spark, with_base_spans(rows.select("text_hash", "text").dropDuplicates(["text_hash"])),
+                            "different-texts", "text_hash")
+    terms = tables.written(spark, disclosing_terms(texts), "disclosing-terms")
+    present = (texts.select("text_hash", _vocabulary("text").alias("term"))
                .join(terms, "term").groupBy("text_hash").agg(F.array_sort(F.collect_set("term")).alias("terms")))
     pattern = r"concat(r'(?iu)(?<!\p{L})(?:', array_join(terms, '|'), r')(?!\p{L})')"
-    added = (rows.dropDuplicates(["text_hash"]).join(present, "text_hash").withColumn("pattern", F.expr(pattern))
+    added = (texts.select("text_hash", "text").join(present, "text_hash").withColumn("pattern", F.expr(pattern))
              .withColumn("hits", F.expr("regexp_extract_all(text, pattern, 0)"))
              .select("text_hash", _spans("term", "text", "hits", "pattern").alias("added")))
-    return (marked.select("id", "text_hash", "base").join(added, "text_hash", "left")
-            .select("id", "text_hash", "base", F.expr("if(added is null, base, array_sort(concat(base, added)))").alias("spans")))
+    found = (texts.select("text_hash", "base").join(added, "text_hash", "left")
+             .select("text_hash", "base", F.expr("if(added is null, base, array_sort(concat(base, added)))").alias("spans"))
+             .filter("size(spans) > 0"))
+    return rows.select("id", "text_hash").join(found, "text_hash", "left").select(
+        "id", "text_hash", *(F.coalesce(c, F.array()).alias(c) for c in ("base", "spans")))
 
 
 def listed(spans: str) -> Column:

@@ -62,3 +62,11 @@ def test_words_that_always_stand_with_an_address_are_marked(spark, documents):
     clean = {r.doc_id: r.text for r in personal_data.sanitised(spark, documents(other + mail + copies)).collect()}
     assert clean[401] == "ask [term], [email], about the weather" and clean[0] == other[0]
     assert clean[405] == "only copies say blimp beside [email]"
+
+
+def test_copies_weigh_as_one_text(spark, documents):
+    # Made-up people: three texts with a nickname, ten copies of each.
+    other = [f"the weather was fine on day {i}" for i in range(400)]
+    mail = [f"{w} zorbo zz@example.com" for w in ("ask", "tell", "call")] * 10
+    rows = personal_data.personal_spans(spark, documents(other + mail)).filter("id >= 400").collect()
+    assert len(rows) == 30 and all("zorbo" in [x.value for x in r.spans] for r in rows)
