@@ -9,7 +9,9 @@ protected entity e, and n(e, t) the word beside the entity, the word reveals
 
 of what there is to know about e: pointwise mutual information over the information content
 of the entity (Sánchez and Batet, "C-sanitized"). Words that reach the threshold for some
-entity are marked wherever they occur.
+entity are marked wherever they occur. One or two sightings may be chance, so n(e, t) / n(t) is
+then smoothed by Laplace's rule of succession. A word seen once, beside an entity seen once,
+thus counts in a corpus of thousands of texts, where such words are rare, not among a few.
 
 Everything is built from Spark's own functions.
 """
@@ -39,7 +41,7 @@ KINDS = (*PATTERNS, "term")
 
 CONTEXT_WORDS = 8  # on either side of an entity
 CONTEXT_CHARACTERS = 160
-MIN_CONTEXTS = 3  # texts that must hold a word beside an entity
+SURE = 3  # texts with a word beside an entity from which on counts are not smoothed
 DISCLOSURE = 0.95
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
@@ -100,8 +102,13 @@ def _vocabulary(text: str) -> Column:
 def _contexts(texts: DataFrame) -> DataFrame:
     """The words beside every entity of every text: entity, text_hash, words."""
     mention = texts.filter("size(base) > 0").select("text_hash", "text", F.explode("base").alias("x"))
-    left = f"slice(reverse({_words(f'substring(text, greatest(1, x.start + 1 - {CONTEXT_CHARACTERS}), least(x.start, {CONTEXT_CHARACTERS}))')}), 1, {CONTEXT_WORDS})"
-    right = f"slice({_words(f'substring(text, x.end + 1, {CONTEXT_CHARACTERS})')}, 1, {CONTEXT_WORDS})"
+    # A word that the limit of characters cuts is none.
+    before = (f"regexp_replace(substring(text, greatest(1, x.start + 1 - {CONTEXT_CHARACTERS}), least(x.start, {CONTEXT_CHARACTERS})), "
+              f"if(x.start > {CONTEXT_CHARACTERS}, r'^[^ \t-\r]+', r'^$'), '')")
+    after = (f"regexp_replace(substring(text, x.end + 1, {CONTEXT_CHARACTERS}), "
+             f"if(length(text) > x.end + {CONTEXT_CHARACTERS}, r'(?<![^ \t-\r])[^ \t-\r]++$', r'^$'), '')")
+    left = f"slice(reverse({_words(before)}), 1, {CONTEXT_WORDS})"
+    right = f"slice({_words(after)}, 1, {CONTEXT_WORDS})"
     return (mention.select(F.concat_ws(":", "x.kind", F.lower("x.value")).alias("entity"), "text_hash",
                            F.expr(f"concat({left}, {right})").alias("words"))
             .groupBy("entity", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")))
@@ -113,11 +120,12 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     contexts = _contexts(texts)
     known = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     together = (contexts.select("entity", F.explode("words").alias("term")).groupBy("entity", "term")
-                .agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= MIN_CONTEXTS))
+                .agg(F.count(F.lit(1)).alias("n_both")))
     corpus = (texts.select(_vocabulary("text").alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
     size = texts.agg(F.count(F.lit(1)).alias("n_texts"))
-    share = F.expr("ln(least(1D, n_both / n_term) * n_texts / n_entity) / ln(n_texts / n_entity)")
+    smoothed = f"if(n_both < {SURE}, (n_both + 1) / (n_term + 2), least(1D, n_both / n_term))"
+    share = F.expr(f"ln({smoothed} * n_texts / n_entity) / ln(n_texts / n_entity)")
     return (together.join(known, "entity").join(corpus, "term").crossJoin(F.broadcast(size))  # one row
             .filter("n_texts > n_entity").withColumn("disclosure", share).filter(F.col("disclosure") >= DISCLOSURE)
             .groupBy("term").agg(F.max("disclosure").alias("disclosure")))

@@ -70,3 +70,12 @@ def test_copies_weigh_as_one_text(spark, documents):
     mail = [f"{w} zorbo zz@example.com" for w in ("ask", "tell", "call")] * 10
     rows = personal_data.personal_spans(spark, documents(other + mail)).filter("id >= 400").collect()
     assert len(rows) == 30 and all("zorbo" in [x.value for x in r.spans] for r in rows)
+
+
+def test_words_beside_an_address_seen_once_or_twice_are_marked(spark, documents):
+    # Made-up people: one nickname stands in two texts, the other in a single one.
+    other = [f"the weather was fine on day {i}" for i in range(4000)]
+    mail = ["the weather zorbo zz@example.com", "zorbo zz@example.com was fine", "the day was fine blimp qq@example.com"]
+    rows = personal_data.personal_spans(spark, documents(other + mail)).filter("size(spans) > 0").collect()
+    assert {r.id: [x.value for x in r.spans if x.kind == "term"] for r in rows} == {
+        4000: ["zorbo"], 4001: ["zorbo"], 4002: ["blimp"]}
