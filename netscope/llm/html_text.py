@@ -6,7 +6,8 @@ Density"). The thinnest element between the body and the densest element sets a
 among elements at least that dense, the one whose children's densities add up to most holds
 the main text. Headings above it on its path belong to it, and inside an article or main
 element all of that does. Elements that are by their kind or name something else (menus,
-adverts, forms, reader comments) never count.
+adverts, forms, reader comments) don't count. Names can mislead, as can forms around a whole
+page: such an element stays if the longest article or nearly all of the text is in it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from netscope.llm.batches import text_slices
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp"}
@@ -36,7 +38,7 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "body": {"head"}} | {b: {"p"} for b in BLOCKS - {
             "li", "dt", "dd", "tr", "body", "html", "tbody", "thead", "tfoot"}}
-APART = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "search", "object", "canvas",
+APART = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "search", "object", "canvas",
          "audio", "video"}
 # Words in a class, id or role that name something other than the article.
 APART_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "alertdialog", "banner", "breadcrumb",
@@ -46,6 +48,27 @@ APART_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "aler
                "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
                "toolbar", "widget"}
 NEVER_APART = {"html", "body", "article", "main"}
+# Words that make a name tell what else is on the page: "has-sidebar".
+ABOUT_OTHERS = {"has", "no", "with", "without"}
+# An element with more than this share of the page's text is no mere part of it, if its whole
+# name is one of the above, or only a word in its name.
+WHOLE_NAME, WORD_IN_NAME = 0.9, 0.5
+
+
+def apart_share(attributes: str) -> float | None:
+    """Up to which share of the text an element stands apart by its attributes; None if it doesn't."""
+    share = None
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden":
+            return WHOLE_NAME
+        if name.lower() in ("class", "id", "role"):
+            for own in value.strip("\"'").split():
+                words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", own).lower()))
+                if own.lower() in APART_NAMES:
+                    return WHOLE_NAME
+                if APART_NAMES & words and not ABOUT_OTHERS & words:
+                    share = WORD_IN_NAME
+    return share
 
 
 class Page:
@@ -54,7 +77,10 @@ class Page:
     def __init__(self, source: str):
         self.tags, self.parents, self.ends = ["body"], [-1], [0]
         self.runs: list[tuple[int, str | None]] = []  # (element, text), or None where a block begins or ends
+        self.apart: dict[int, float] = {}  # elements that seem to stand apart, and up to which share of the text
         self._read(source)
+        if self.apart:
+            self._drop_apart()
         n = len(self.tags)
         self.chars, self.count, self.link_chars, self.link_tags = [0] * n, [1] * n, [0] * n, [0] * n
         inside = [tag == "a" for tag in self.tags]
@@ -112,9 +138,12 @@ class Page:
                     self.runs.append((stack[-1], None if tag == "hr" else " " if tag == "br" else ""))
                 continue
             names.append(tag)
-            if skipped or self._apart(tag, token[3], names):
+            if skipped or tag in APART or tag == "header" and not {"article", "main"} & set(names):
                 skipped += 1
                 continue
+            share = WHOLE_NAME if tag == "form" else apart_share(token[3]) if token[3] else None
+            if share:
+                self.apart[len(self.tags)] = share
             self.tags.append(tag)
             self.parents.append(stack[-1])
             self.ends.append(0)
@@ -122,16 +151,26 @@ class Page:
             self.runs.append((stack[-1], None if tag in BLOCKS else " " if tag in ("td", "th") else ""))
         self._close(stack, names, 0, skipped)
 
-    def _apart(self, tag: str, attributes: str, names: list[str]) -> bool:
-        if tag in NEVER_APART:
-            return False
-        if tag in APART or tag == "header" and not {"article", "main"} & set(names):
-            return True
-        if not attributes:
-            return False
-        found = " ".join(m[1] for m in NAMES.finditer(attributes))
-        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", found).lower())
-        return bool(APART_NAMES & set(words)) or " hidden" in attributes.lower()
+    def _drop_apart(self) -> None:
+        """Take out the elements that stand apart, with all that is in them."""
+        chars = [0] * len(self.tags)
+        for i, text in self.runs:
+            if text:
+                chars[i] += len("".join(text.split()))
+        for i in range(len(chars) - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+        articles = [i for i, tag in enumerate(self.tags) if tag in ("article", "main") and i not in self.apart]
+        longest = max(articles, key=chars.__getitem__, default=-1)
+        place, kept = [-1] * len(chars), []  # new numbers of elements
+        for i, parent in enumerate(self.parents):
+            apart = (i in self.apart and self.tags[i] not in NEVER_APART and not i < longest < self.ends[i]
+                     and chars[i] <= self.apart[i] * chars[0])
+            if not i or place[parent] >= 0 and not apart:
+                place[i] = len(kept)
+                kept.append(i)
+        self.runs = [(place[i], text) for i, text in self.runs if place[i] >= 0]
+        self.tags, self.parents, self.ends = ([self.tags[i] for i in kept], [place[self.parents[i]] if i else -1 for i in kept],
+                                              [bisect_left(kept, self.ends[i]) for i in kept])
 
     def _close(self, stack: list[int], names: list[str], depth: int, skipped: int) -> int:
         """End all open elements from ``depth`` on; returns how many skipped ones are still open."""

@@ -18,6 +18,13 @@ PAGES = {
     "title above": (f"<div><h2>T</h2><div><p>{LONG}</p><p>{LONG}</p></div></div><div>Short</div>", f"T\n{LONG}\n{LONG}"),
     "named parts": (f"<article><p>{LONG}</p><div class='adSlot'>{LONG}</div><section id=reader-comments><p>{LONG}</p>"
                     f"</section><form><p>{LONG}</p></form><p>End.</p></article>", f"{LONG}\nEnd."),
+    "names that tell of other parts": (f"<div class='page has-sidebar'><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div>",
+                                       f"{LONG}\n{LONG}"),
+    "clipped": (f"<div style='overflow: hidden'><p>{LONG}</p><p>{LONG}</p></div><div hidden><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+    "article in a named part": (f"<div class='sidebar-left'><article><p>{LONG}</p></article><div id=comments><article class=comment>"
+                                f"<p>{LONG} {LONG}</p></article></div></div><p>Short</p>", LONG),
+    "form around the page": (f"<form id=page><div><p>{LONG}</p><p>{LONG}</p></div><div class=ad>Buy</div></form>", f"{LONG}\n{LONG}"),
+    "many comments": (f"<div><p>{LONG}</p></div><div class=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
     "references": ("<article><p>a&nbsp;&amp;\n b &lt;p&gt; &#233;&eacute;</p><!-- <p>no</p> --><ul><li>x<li>y</ul></article>",
                    "a & b <p> éé\nx\ny"),
     "raw": ('<script>var a = "<p>no</p>";</script><style>p{}</style><main><p title="a > b">yes<br>and<b>no</b></p></main>',
