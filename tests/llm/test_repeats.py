@@ -80,6 +80,31 @@ def test_documents_in_several_shards(spark, monkeypatch, kind):
     assert got == sorted(plain(texts))
 
 
+SEARCHES = {"bytes": repeats.Search(suffix_dedup.WINDOW, suffix_dedup.SHALLOW, False, suffix_dedup.earlier_copies),
+            "words": repeats.Search(fm_index.WINDOW, fm_index.GRAM, True, fm_index.repeated_windows)}
+
+
+@pytest.mark.parametrize("kind", SEARCHES)
+def test_windows_of_hot_anchors_meet(spark, documents, monkeypatch, kind):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 10_000)
+    texts = made_texts()
+    rows = repeats.without_repeats(spark, documents(texts).repartition(3), SEARCHES[kind], "doc_id", "text", hot=1).collect()
+    assert sorted((*r[:4], bytes(r.kept)) for r in rows) == sorted(CASES[kind][1](list(enumerate(texts))))
+
+
+def test_ends_of_a_widely_shared_passage_are_not_gathered(spark, documents):
+    shared = " ".join(f"s{i}" for i in range(60))
+    texts = [f"{shared} " + " ".join(f"d{n}x{i}" for i in range(60)) for n in range(80)]
+
+    def find(segments, segment, ids):
+        assert len(segments) < 40  # each text has a segment of its own where the passage ends
+        return fm_index.repeated_windows(segments, segment, ids)
+
+    search = repeats.Search(fm_index.WINDOW, fm_index.GRAM, True, find)
+    rows = repeats.without_repeats(spark, documents(texts), search, "doc_id", "text", hot=8).collect()
+    assert [r.n_removed for r in rows] == [60] * 80
+
+
 def test_deep_shallow_order_is_the_suffix_order():
     random.seed(2)
     data = "".join(random.choice("ab") * random.randrange(1, 30) for _ in range(150)).encode()
