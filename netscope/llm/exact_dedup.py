@@ -60,7 +60,8 @@ def update_state(spark: SparkSession, path: str, checkpoint: str, id_col: str =
     digest, ``copies`` and ``keep`` (id, file and row of the document that stays)."""
     schema = spark.read.parquet(path).schema
     # As a pattern, the path may name a single file as well as a folder.
-    stream = spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    # New files count however old they are; by default a week before the newest is too old.
+    stream = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{path[:-1]}[{path[-1]}]")
     state = (_located(stream, id_col, text_col, digest).groupBy("digest")
              .agg(F.count(F.lit(1)).alias("copies"), F.max("place").alias("keep")))
     with _settings(spark, STATE_STORE):

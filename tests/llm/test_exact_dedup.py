@@ -1,7 +1,9 @@
 """Copies found through the stream's state, against grouping the texts in Python."""
 
 import hashlib
+import os
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def test_later_files_meet_the_kept_state(spark, documents, scratch):
                                                  (11, 11, 1, True)]
 
 
+def test_old_files_that_come_later_count(spark, documents, scratch):
+    documents(["old", "other"]).write.parquet(f"{scratch}/d")
+    exact_dedup.label_copies(spark, f"{scratch}/d", checkpoint=f"{scratch}/state").collect()
+    before = set(Path(scratch, "d").glob("*.parquet"))
+    documents(["old", "new"], first=10).write.mode("append").parquet(f"{scratch}/d")
+    for file in set(Path(scratch, "d").glob("*.parquet")) - before:
+        os.utime(file, (10**9, 10**9))
+    got = exact_dedup.label_copies(spark, f"{scratch}/d", checkpoint=f"{scratch}/state").collect()
+    assert sorted(r.id for r in got) == [0, 1, 10, 11]
+
+
 def test_dropping_keeps_columns_and_one_of_repeated_rows(spark, documents):
     docs = documents(["same", "same", "same", None], ids=[3, 7, 7, 9]).withColumn("digest", F.lit("clash"))
     kept = exact_dedup.drop_copies(spark, docs)
