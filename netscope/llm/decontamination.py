@@ -234,6 +234,16 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     return found.select(F.col("document")[id_col].alias("id"), "document", *RESULT.names)
 
 
+def without_passages(found: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents of :func:`benchmark_passages` with the passages it found cut out of their text."""
+    text = f"document.`{text_col}`"
+    cut = F.expr(f"""
+        aggregate(spans, struct(0L as at, cast(array() as array<string>) as parts),
+            (a, x) -> struct(x.end as at, concat(a.parts, array(substring({text}, int(a.at) + 1, int(x.start - a.at)))) as parts),
+            a -> concat(array_join(a.parts, ''), substring({text}, int(a.at) + 1)))""")
+    return found.select(F.col("document").withField(f"`{text_col}`", cut).alias("document")).select("document.*")
+
+
 def is_contaminated(n_words: Column, n_hit: Column) -> Column:
     """Whether hit words make up a twentieth of a document or more."""
     return (n_hit > 0) & (20 * n_hit >= n_words)

@@ -62,3 +62,12 @@ def test_empty_tables(spark, documents):
     docs = documents(["a b", "c"])
     assert decontamination.benchmark_passages(spark, docs.limit(0), benchmark).count() == 0
     assert [r.n_hit for r in decontamination.benchmark_passages(spark, docs, benchmark.limit(0)).collect()] == [0, 0]
+
+
+def test_passages_are_cut_from_texts(spark, documents):
+    item = " ".join(f"w{i}" for i in range(13))
+    docs = documents([f"é 🎉 before {item}, between {item} after", "clean", None, item])
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    kept = decontamination.without_passages(decontamination.benchmark_passages(spark, docs, benchmark))
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: "é 🎉 before , between  after", 1: "clean", 2: None, 3: ""}
