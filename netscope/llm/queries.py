@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import (decontamination, exact_dedup, fm_index, html_text, packing, personal_data, quality, simhash,
-                          suffix_dedup, tables, token_counts)
+from netscope.llm import (centroids, decontamination, exact_dedup, fm_index, html_text, packing, periodic_runs,
+                          personal_data, quality, simhash, suffix_dedup, tables, token_counts)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,24 @@ def texts_without_earlier_passages(spark: SparkSession, data_dir: str) -> DataFr
     return suffix_dedup.drop_repeated_bytes(spark, tables.read(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), F.col("n_elements").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def longest_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of
+    the text with each run cut to its first period."""
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", F.array_max(F.transform(
+        "runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its cluster, by k-means on whole numbers."""
+    found = centroids.cluster(spark, tables.read(spark, data_dir, "embeddings"))
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
