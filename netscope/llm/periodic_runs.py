@@ -20,24 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netscope.llm.batches import flat_bytes, text_slices
-from netscope.llm.words import word_spans
+from netscope.llm.words import encoded_words, word_spans
 
 PERIODS = 4
 SHORTEST = 6
 
 
-def word_numbers(body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A number for every word, the same for equal words only."""
-    inside = np.zeros(len(body) + 1, np.int8)
-    inside[starts] += 1
-    inside[ends] -= 1
-    letters = body[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    words = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)])
-    return words.dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers from 0 for equal keys, and how often each key occurs, both by position."""
     _, number, count = np.unique(keys, return_inverse=True, return_counts=True)
@@ -116,7 +104,8 @@ def collapse_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             body, offsets = flat_bytes(part.column(1))
             starts, ends, first = word_spans(body, offsets)
             text = np.repeat(np.arange(part.num_rows), np.diff(first))
-            start, length, period = find_runs(word_numbers(body, starts, ends), text)
+            words = encoded_words(body, starts, ends).indices.to_numpy().astype(np.int64)
+            start, length, period = find_runs(words, text)
             owner = np.searchsorted(first, start, side="right") - 1
             runs = pa.ListArray.from_arrays(
                 np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32),

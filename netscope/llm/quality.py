@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netscope.llm import labelled
 from netscope.llm.batches import flat_bytes, ragged, text_slices
 from netscope.llm.words import word_hashes, word_spans
 
@@ -123,35 +124,28 @@ class Classifier:
         return self.vectors @ (self.layer[1] - self.layer[0]), float(self.bias[1] - self.bias[0])
 
 
-def fold(id_column: Column) -> Column:
-    """Number 0 to 4 of a document's fold; fold 0 is never trained on."""
-    return F.crc32(id_column.cast("string")) % 5
-
-
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality") -> Classifier | None:
-    """Fit on at most ``SAMPLE_DOCUMENTS`` labelled documents outside fold 0, chosen by a hash of
-    their id. Labels other than 0 and 1 are left out; without both labels there is no model."""
-    label = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter(
-        F.col("label").isin(0, 1) & (fold(F.col("id")) != 0))
-    text = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).filter(
-        F.length("text") <= SAMPLE_CHARACTERS)
-    chosen = label.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCUMENTS)
-    rows = text.join(F.broadcast(chosen), "id").select("id", "label", "text").toArrow().sort_by("id").combine_chunks()
-    found = rows.column("label").to_numpy()
+          label_col: str = "quality") -> Classifier | float:
+    """Fit on at most ``SAMPLE_DOCUMENTS`` labelled documents (see :func:`labelled.sample`).
+
+    Unless both labels occur there is nothing to tell apart, and the model is the share of label
+    1, from 0 to 1; without any labels it is 1, so that every text passes.
+    """
+    texts, found = labelled.sample(docs, labels, label_col, SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS, id_col, text_col)
     if len(np.unique(found)) < 2:
-        return None
-    return Classifier().fit(pa.concat_arrays(rows.column("text").chunks), found)
+        return float(found[0]) if len(found) else 1.0
+    return Classifier().fit(texts, found)
 
 
-def score(docs: DataFrame, model: Classifier | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Classifier | float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document as (id, document, score): how likely label 1 is, from 0 to 1.
 
     ``document`` is the whole row. A null or empty text scores by the share of labels alone;
-    without a model every text scores 1. Repeated rows keep a row each.
+    with a number for a model every text gets that score. Repeated rows keep a row each, and an
+    empty table gives no rows.
     """
-    if model is None:
-        return docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), F.lit(1.0).alias("score"))
+    if not isinstance(model, Classifier):
+        return docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), F.lit(model).alias("score"))
     weights, constant = model.weights()
 
     @F.arrow_udf("double")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netscope.llm import (centroids, decontamination, exact_dedup, fm_index, html_text, packing, periodic_runs,
-                          personal_data, quality, simhash, suffix_dedup, tables, token_counts)
+from netscope.llm import (centroids, decontamination, exact_dedup, fm_index, html_text, labelled, packing,
+                          periodic_runs, personal_data, quality, simhash, suffix_dedup, tables, token_counts, toxicity)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be labelled good, learnt from four fifths of the labels."""
     docs = tables.read(spark, data_dir, "documents")
     scored = quality.score(docs, quality.train(docs, tables.read(spark, data_dir, "labels")))
-    return scored.select(F.col("id").alias("doc_id"), (quality.fold(F.col("id")) == 0).alias("held_out"), "score",
+    return scored.select(F.col("id").alias("doc_id"), (labelled.fold(F.col("id")) == 0).alias("held_out"), "score",
                          (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be labelled toxic, learnt from four fifths of the labels."""
+    docs = tables.read(spark, data_dir, "documents")
+    scored = toxicity.score(docs, toxicity.train(docs, tables.read(spark, data_dir, "labels")))
+    return scored.select(F.col("id").alias("doc_id"), (labelled.fold(F.col("id")) == 0).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.main_texts(tables.read(spark, data_dir, "pages"), keep=("url",))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -24,6 +25,18 @@ def word_spans(body: np.ndarray, offsets: np.ndarray, separators: np.ndarray = B
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
     return starts, ends, np.searchsorted(starts, offsets)
 
+
+def encoded_words(body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The words as bytes, each different one stored once."""
+    inside = np.zeros(len(body) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    letters = body[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+
+
 # Polynomial hashes modulo 2^64: powers of an odd base and of its inverse, and a random value per byte.
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(0).integers(0, 2**64, 256, dtype=np.uint64)

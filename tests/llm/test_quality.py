@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from netscope.llm import quality, tables
+from netscope.llm import labelled, quality, tables
 
 
 def test_features_do_not_cross_texts():
@@ -26,7 +26,7 @@ def test_unseen_documents_are_told_apart(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     docs, labels = tables.read(spark, folder, "documents"), tables.read(spark, folder, "labels")
     scored = quality.score(docs, quality.train(docs, labels)).join(labels.withColumnRenamed("doc_id", "id"), "id")
-    rows = scored.filter(quality.fold(F.col("id")) == 0).select("score", "quality").collect()
+    rows = scored.filter(labelled.fold(F.col("id")) == 0).select("score", "quality").collect()
     right = {q: np.mean([(r.score >= quality.THRESHOLD) == q for r in rows if r.quality == q]) for q in (0, 1)}
     assert right[1] > 0.99 and right[0] > 0.9
 
@@ -37,6 +37,7 @@ def test_odd_rows_and_few_labels(spark, documents):
                                    "doc_id long, quality int, toxic int")
     rows = quality.score(docs, quality.train(docs, labels)).collect()
     assert len(rows) == 20 and all(0 <= r.score <= 1 and r.document.score == "clash" for r in rows)
-    assert quality.train(docs, labels.filter("quality = 1")) is None
-    assert {r.score for r in quality.score(docs, None).collect()} == {1.0}
+    for kept, expected in (("quality = 1", 1.0), ("quality = 0", 0.0), ("false", 1.0)):
+        model = quality.train(docs, labels.filter(kept))
+        assert {r.score for r in quality.score(docs, model).collect()} == {expected}
     assert quality.score(docs.limit(0), quality.train(docs, labels)).count() == 0
