@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -90,6 +91,12 @@ AIMED_THREAT = Transducer({("", "threat"): ("what", "threat"), ("what", "target"
 GRAMMAR = reduce(compose, [DENIED, REPORTED, AIMED_INSULT, AIMED_THREAT])
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts some megabytes at a time, as their words take many times the memory."""
+    for part in text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        yield part.column(0)
+
+
 def _split(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """The lower-case words of all texts: bytes, starts, ends and the n + 1 places between texts."""
     body, offsets = flat_bytes(pc.utf8_lower(texts))
@@ -115,6 +122,9 @@ class Lexicon:
 
     def clauses(self, texts: pa.Array) -> np.ndarray:
         """Strength of each kind of clause in each text; the same word in the same kind counts once."""
+        return np.concatenate([np.empty((0, len(KINDS))), *map(self._clauses, _slices(texts))])
+
+    def _clauses(self, texts: pa.Array) -> np.ndarray:
         body, starts, ends, first = _split(texts)
         out = np.zeros((len(texts), len(KINDS)))
         if not len(starts):
@@ -147,13 +157,15 @@ class Lexicon:
 def different_texts(texts: pa.Array) -> np.ndarray:
     """True for texts that are no near copy of an earlier one: none of three least hashes of their
     groups of three words came before. Otherwise the words of a much copied text would look telling."""
-    body, starts, ends, first = _split(texts)
-    hashes, seen, out = word_hashes(body, starts, ends), set(), []
-    for a, b in zip(first[:-1], first[1:]):
-        h = hashes[a:b] if b - a < 3 else hashes[a:b - 2] ^ hashes[a + 1:b - 1] * np.uint64(3) ^ hashes[a + 2:b] * np.uint64(5)
-        least = {int((h * np.uint64(c)).min()) for c in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)} if len(h) else {0}
-        out.append(not least & seen)
-        seen |= least
+    seen, out = set(), []
+    for part in _slices(texts):
+        body, starts, ends, first = _split(part)
+        hashes = word_hashes(body, starts, ends)
+        for a, b in zip(first[:-1], first[1:]):
+            h = hashes[a:b] if b - a < 3 else hashes[a:b - 2] ^ hashes[a + 1:b - 1] * np.uint64(3) ^ hashes[a + 2:b] * np.uint64(5)
+            least = {int((h * np.uint64(c)).min()) for c in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)} if len(h) else {0}
+            out.append(not least & seen)
+            seen |= least
     return np.array(out, bool)
 
 
@@ -233,7 +245,6 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     """
     @F.arrow_udf("double")
     def likely(text: pa.Array) -> pa.Array:
-        parts = text_slices(iter([pa.RecordBatch.from_arrays([text], ["text"])]))
-        return pa.array(np.concatenate([np.empty(0), *(model.likely(part.column(0)) for part in parts)]))
+        return pa.array(model.likely(text))
 
     return docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), likely(text_col).alias("score"))
