@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netscope.llm.batches import ragged, text_slices
+from netscope.llm.batches import flat_bytes, ragged, text_slices
+from netscope.llm.words import LOWER, encoded_words, word_spans
 
 WINDOW = 4096
 WORDS_AT_ONCE = 4096  # the tokenizer's results take many times the memory of their words
@@ -29,11 +30,43 @@ MARK = "|"  # one token by itself
 PIECE_SCHEMA = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
+LETTER = np.zeros(256, bool)
+LETTER[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"]] = True
+SIGN = np.zeros(256, bool)
+SIGN[33:127] = ~LETTER[33:127]
+LINES = np.zeros(256, bool)
+LINES[[32, 10]] = True
+
+
+def with_split_signs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of all texts, with A-Z in lower case and blanks between letters and signs.
+
+    A tokenizer that folds case and never joins letters with signs gives the same ids, and far
+    fewer words are different. An apostrophe keeps what follows it, as in "it's". Texts that may
+    hold special tokens stay as they are, and so do capitals before a combining accent, which
+    could join with the small letter only.
+    """
+    body, offsets = flat_bytes(texts)
+    if not len(body):
+        return body, offsets
+    plain = np.repeat(~pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False), np.diff(offsets))
+    after = np.append(body[1:], 0)
+    body = np.where(plain & (after != 0xCC) & (after != 0xCD), LOWER[body], body)
+    letter, sign = LETTER[body], SIGN[body]
+    # Accented Latin letters take two bytes, of which the first is C3; two signs share that byte.
+    accented = np.append(False, (body[:-1] == 0xC3) & (body[1:] != 0x97) & (body[1:] != 0xB7))
+    ends = letter | accented
+    begins = letter | np.append(accented[1:], False)
+    cut = (ends[:-1] & sign[1:] | sign[:-1] & (body[:-1] != ord("'")) & begins[1:]) & plain[1:]
+    places = np.flatnonzero(cut) + 1
+    return np.insert(body, places, 32), offsets + np.searchsorted(places, offsets)
+
+
 class CachedTokenizer:
-    """Token ids of whole texts, asking the tokenizer once for each word between blanks.
+    """Token ids of whole texts, asking the tokenizer once for each word.
 
-    For tokenizers that never join characters across a blank or line end, and drop both.
-    The first ``capacity`` different words are remembered.
+    For tokenizers that fold case, never join characters across a blank, a line end or between
+    letters and signs, and drop blanks. The first ``capacity`` different words are remembered.
     """
 
     def __init__(self, path: str, capacity: int = 300_000):
@@ -42,21 +75,23 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.capacity = capacity
-        self.places: dict[str, int] = {}
+        self.places: dict[bytes, int] = {}
         self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the n + 1 offsets between texts."""
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        body, offsets = with_split_signs(texts)
+        starts, stops, first = word_spans(body, offsets, LINES)
+        words = encoded_words(body, starts, stops)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
         places = np.fromiter((self.places.get(w, -1) for w in distinct), np.int64, len(distinct))
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self.lengths) + np.arange(len(unseen))
         lengths, ids = [self.lengths], [self.ids]
         for a in range(0, len(unseen), WORDS_AT_ONCE):
-            for out, new in zip((lengths, ids), self._tokenize([distinct[i] for i in unseen[a:a + WORDS_AT_ONCE]])):
-                out.append(new)
+            new = self._tokenize([distinct[i].decode() for i in unseen[a:a + WORDS_AT_ONCE]])
+            for out, part in zip((lengths, ids), new):
+                out.append(part)
         lengths, ids = np.concatenate(lengths), np.concatenate(ids)
         room = self.capacity - len(self.places)
         if room > 0 and len(unseen):
@@ -66,8 +101,7 @@ class CachedTokenizer:
         each = places[words.indices.to_numpy()]
         counts = lengths[each]
         out = ids[ragged((np.cumsum(lengths) - lengths)[each], counts)]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        return out, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return out, np.concatenate([[0], np.cumsum(counts)])[first]
 
     def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids. The words are encoded as one text with a mark

@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from netscope.llm import packing, tables
@@ -41,6 +42,20 @@ def test_odd_texts_come_back_whole(spark, documents):
     check(rows, whole(ODD), packing.WINDOW)
 
 
+def test_random_texts_encode_as_whole():
+    rng = np.random.default_rng(11)
+    pieces = ["a", "s", "S", "T", "ll", "RE", "Word", "9", "'", '"', ",", ".", "-", "=", "<", "|", " ", "  ", "\n", "\t", "\u00a0", "é", "É", "×",
+              "÷", "ß", "J", "H", "I", "\u030c", "\u0338", "\u0307", "\u0331", "İ", "Σ", "…", "日", "😀", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    cached = packing.CachedTokenizer(TOKENIZER, capacity=500)
+    for share in (len(pieces), 20):
+        texts = ["".join(rng.choice(pieces[:share], rng.integers(0, 12))) for _ in range(6000)]
+        for at in range(0, len(texts), 1500):
+            part = texts[at:at + 1500]
+            ids, ends = cached.encode(pa.array(part))
+            for text, own, expected in zip(part, np.split(ids, ends[1:-1]), whole(part)):
+                assert own.tolist() + [2] == expected, ascii(text)
+
+
 def test_words_are_encoded_as_if_alone():
     words = ["a", "|", "", "don't", "x|y|", "||", "1,5", "<|endoftext|>", "\u0301", "é", "\u200b", "-"] * 3
     cached = packing.CachedTokenizer(TOKENIZER)
