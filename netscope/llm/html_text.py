@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from netscope.llm.batches import text_slices
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# A quote opens a value only right after an equals sign.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -47,6 +48,9 @@ APART_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "aler
                "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "respond",
                "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
                "toolbar", "widget"}
+# Elements that can be a part of a page. Others may be named after what they say, as headings are.
+PARTS = {"article", "center", "details", "div", "dl", "fieldset", "figure", "header", "ins", "li", "main", "ol", "section",
+         "table", "td", "ul"}
 NEVER_APART = {"html", "body", "article", "main"}
 # Words that make a name tell what else is on the page: "has-sidebar".
 ABOUT_OTHERS = {"has", "no", "with", "without"}
@@ -55,13 +59,13 @@ ABOUT_OTHERS = {"has", "no", "with", "without"}
 WHOLE_NAME, WORD_IN_NAME = 0.9, 0.5
 
 
-def apart_share(attributes: str) -> float | None:
+def apart_share(tag: str, attributes: str) -> float | None:
     """Up to which share of the text an element stands apart by its attributes; None if it doesn't."""
     share = None
     for name, value in ATTRIBUTE.findall(attributes):
         if name.lower() == "hidden":
             return WHOLE_NAME
-        if name.lower() in ("class", "id", "role"):
+        if tag in PARTS and name.lower() in ("class", "id", "role"):
             for own in value.strip("\"'").split():
                 words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", own).lower()))
                 if own.lower() in APART_NAMES:
@@ -141,7 +145,7 @@ class Page:
             if skipped or tag in APART or tag == "header" and not {"article", "main"} & set(names):
                 skipped += 1
                 continue
-            share = WHOLE_NAME if tag == "form" else apart_share(token[3]) if token[3] else None
+            share = WHOLE_NAME if tag == "form" else apart_share(tag, token[3]) if token[3] else None
             if share:
                 self.apart[len(self.tags)] = share
             self.tags.append(tag)
@@ -236,7 +240,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html"
 
     Blocks of the text are joined by line ends; white space inside a block is one space. A
     null or empty page, and one without text, gives an empty text. Text outside any tag
-    counts as the body's. Repeated rows keep a row each.
+    counts as the body's. Repeated rows keep a row each; an empty table gives no rows.
     """
     def batch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(parts):

@@ -20,6 +20,10 @@ PAGES = {
                     f"</section><form><p>{LONG}</p></form><p>End.</p></article>", f"{LONG}\nEnd."),
     "names that tell of other parts": (f"<div class='page has-sidebar'><p>{LONG}</p><p>{LONG}</p></div><div class=sidebar><p>{LONG}</p></div>",
                                        f"{LONG}\n{LONG}"),
+    "named headings and words": (f"<article><h2 id='related-work'>Related work</h2><p class=notice>{LONG}</p><h2 id=search>Search</h2>"
+                                 f"<p>A <span class=share>share</span></p></article>", f"Related work\n{LONG}\nSearch\nA share"),
+    "quotes in values": (f"<article><p data-name=O'Brien>{LONG}</p><p>It's</p><p title=\"5\" tall\">x</p><p title = 'a>b'>y</p></article>",
+                         f"{LONG}\nIt's\nx\ny"),
     "clipped": (f"<div style='overflow: hidden'><p>{LONG}</p><p>{LONG}</p></div><div hidden><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
     "article in a named part": (f"<div class='sidebar-left'><article><p>{LONG}</p></article><div id=comments><article class=comment>"
                                 f"<p>{LONG} {LONG}</p></article></div></div><p>Short</p>", LONG),
