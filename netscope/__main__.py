@@ -4,7 +4,9 @@
     python -m netscope DATA_DIR OUT_DIR --folders RUNS_DIR --scenarios base-ref future-ref ...
 
 The second form reads the model's own CSV folders, one in RUNS_DIR for each scenario, and
-only the boundary layers from DATA_DIR; it keeps the tables in ``OUT_DIR/tables``.
+only the boundary layers from DATA_DIR; it keeps the tables in ``OUT_DIR/tables``. Layers are
+tables or, with ``--geojson``, files ``sa2.geojson`` and ``regional_council.geojson`` with one
+feature a line.
 
 Writes ``OUT_DIR/report.csv`` (keys first, missing values empty),
 ``OUT_DIR/report.parquet`` (keys as text) and the boundary layers as
@@ -17,6 +19,7 @@ import argparse
 
 from netscope.plans import boundaries, report
 from netscope.session import build_session
+from netscope.sources.boundaries import convert_layers
 from netscope.sources.folders import convert_scenario_folders
 from netscope.sources.tables import table_path
 
@@ -27,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("out_dir", help="folder for the report and boundary files")
     parser.add_argument("--scenarios", nargs="*", help="scenarios to compare (default: all)")
     parser.add_argument("--folders", metavar="RUNS_DIR", help="folder holding one CSV folder per scenario")
+    parser.add_argument("--geojson", action="store_true", help="with --folders: DATA_DIR holds the layers as GeoJSON")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     if args.folders and not args.scenarios:
@@ -37,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     data = args.data_dir
     if args.folders:
         data = convert_scenario_folders(spark, args.folders, args.scenarios, f"{out}/tables")
-        for layer in ("sa2_layer", "council_layer"):
+        if args.geojson:
+            convert_layers(spark, args.data_dir, data)
+        for layer in () if args.geojson else ("sa2_layer", "council_layer"):
             spark.read.parquet(table_path(args.data_dir, layer)).write.mode("overwrite").parquet(table_path(data, layer))
     comparison = report.scenario_report(spark, data, args.scenarios)
     report.export_report(comparison, csv_path=f"{out}/report.csv", parquet_path=f"{out}/report.parquet")

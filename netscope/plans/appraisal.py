@@ -62,7 +62,7 @@ def travel_by_income(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     bands = tables.households(spark, data_dir).groupBy("scenario", "household_id").agg(
         F.min("income_band").alias("low"), F.max("income_band").alias("high")).select(
         "scenario", "household_id", F.expr("CASE WHEN low = high THEN low END").alias("income_band"))
-    persons = (tables.persons(spark, data_dir).select("scenario", "person_id", "household_id")
+    persons = (tables.persons(spark, data_dir, needed=("person_id", "household_id")).select("scenario", "person_id", "household_id")
                .dropDuplicates(["scenario", "person_id"]).join(bands, ["scenario", "household_id"], "left")
                .select("scenario", F.col("person_id").cast("string").alias("person"), "income_band"))
     trips = prepare_trips(spark, data_dir, cfg).groupBy("scenario", "person", "mode").agg(
@@ -81,7 +81,7 @@ def daily_tours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies of a trip count once. Trips are ordered by departure, then by id.
     """
-    trips = tables.trips(spark, data_dir).dropDuplicates(["scenario", "trip_id"]).select(
+    trips = tables.trips(spark, data_dir, needed=("start_activity_type",)).dropDuplicates(["scenario", "trip_id"]).select(
         "scenario", "person", clock_hours(F.col("dep_time"), "dep_time").alias("dep"), "trip_id",
         clock_hours(F.col("trav_time"), "trav_time").alias("trav"), distance_km(F.col("traveled_distance")).alias("km"),
         F.col("start_activity_type").alias("start"), F.col("end_activity_type").alias("activity"))

@@ -168,7 +168,7 @@ def _distinct_persons(spark, data_dir, cfg) -> DataFrame:
 
     Rows sharing (scenario, person_id) are copies, so a plain distinct is exact.
     """
-    p = tables.persons(spark, data_dir)
+    p = tables.persons(spark, data_dir, needed=("person_id", "household_id"))
     return p.select("scenario", "person_id", "household_id",
                     council_name(F.col("regional_council_simplified"), cfg).alias("region")).distinct()
 

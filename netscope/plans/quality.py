@@ -65,22 +65,18 @@ def scan_scenarios(spark: SparkSession, data_dir: str,
         "table", "scenario", F.coalesce(F.try_element_at("found", F.col("table")), F.lit(0)).cast("long").alias("rows"))
 
 
-# Columns that tell whether two rows of a table are copies, where not all are needed.
-COPY_KEYS = {"joined_trips": ["scenario", "trip_id"], "synthetic_persons": ["scenario", "person_id"]}
-
-
 def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct rows per input table and scenario (nulls equal nulls, NaN equals NaN).
 
-    Trips and persons are told apart by their ids; every other table is grouped by all of its columns once (map-side combining removes
-    local repeats before the shuffle); the group sizes of all tables then go through
-    one final aggregation per (table, scenario).
+    Every table is grouped by all of its columns once (map-side combining removes local repeats
+    before the shuffle); the group sizes of all tables then go through one final aggregation per
+    (table, scenario). Rows that share an id but differ elsewhere are distinct.
     """
     groups = None
     for spec in tables.SCENARIO_TABLES:
         path = tables.table_path(data_dir, spec.name)
         raw = spark.read.schema(tables.stored_schema(spark, path)).parquet(path)
-        cols = [f"`{c}`" for c in COPY_KEYS.get(spec.name, raw.columns)]
+        cols = [f"`{c}`" for c in raw.columns]
         g = (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
              .select(F.lit(spec.name).alias("table"), "scenario", "_n"))
         groups = g if groups is None else groups.unionByName(g)

@@ -52,3 +52,15 @@ def read_geojson_features(spark: SparkSession, path: str, layer: str, code_field
         F.get_json_object("value", f"$.properties.{name_field}").alias("region"),
         geometry.alias("geometry"),
     )
+
+
+def convert_layers(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write ``<folder>/<layer>.geojson`` as the boundary tables of ``out_dir``.
+
+    The files hold one feature a line, in projected metres, with the code and name of a region as
+    properties named like the fields of the tables.
+    """
+    for layer, (table, code, name) in LAYER_FIELDS.items():
+        rows = read_geojson_features(spark, f"{folder.rstrip('/')}/{layer}.geojson", layer, code, name)
+        rows.select(F.col("code_text").alias(code), F.col("region").alias(name), "geometry").write.mode("overwrite").parquet(
+            table_path(out_dir, table))

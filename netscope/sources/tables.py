@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from netscope.config import HOUR_COLUMNS
 
@@ -26,16 +26,16 @@ from netscope.config import HOUR_COLUMNS
 class TableSpec:
     """Declared columns of an input table.
 
-    ``required`` columns must be present; ``optional`` ones become null when absent.
-    ``not_null`` columns fail the job on a null value; ``codes`` are integer codes
-    read through double so that text such as ``"12.0"`` still binds.
+    ``required`` columns must be present; ``optional`` ones, which only some reports need, become
+    null when absent unless the report names them.
+    ``not_null`` columns fail the job on a null value. Whole numbers may be stored as text
+    such as ``"12.0"``, as CSV files with gaps have them.
     """
 
     name: str
     required: tuple[tuple[str, str], ...]
     optional: tuple[tuple[str, str], ...] = ()
     not_null: tuple[str, ...] = ()
-    codes: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[tuple[str, str], ...]:
@@ -74,18 +74,16 @@ TRIPS = TableSpec(
               ("traveled_distance", "double"), ("longest_distance_mode", "string"),
               ("end_activity_type", "string"),
               ("start_regional_council", "string"), ("end_regional_council", "string"),
-              ("start_sa2", "string"), ("end_sa2", "string"), ("logged_at", "timestamp_ntz")),
-    optional=(("start_activity_type", "string"),),
+              ("start_sa2", "string"), ("end_sa2", "string")),
+    optional=(("start_activity_type", "string"), ("logged_at", "timestamp_ntz")),
     not_null=("trip_id", "person", "dep_time", "trav_time", "traveled_distance"),
 )
 PERSONS = TableSpec(
     "synthetic_persons",
-    required=(("scenario", "string"), ("person_id", "bigint"), ("household_id", "bigint"),
-              ("regional_council_simplified", "bigint"), ("sa2", "bigint"),
+    required=(("scenario", "string"), ("regional_council_simplified", "bigint"), ("sa2", "bigint"),
               ("student_status", "string"), ("labour_force_status", "string")),
-    optional=(("age", "bigint"),),
+    optional=(("person_id", "bigint"), ("household_id", "bigint"), ("age", "bigint")),
     not_null=("regional_council_simplified", "sa2"),
-    codes=("regional_council_simplified", "sa2"),
 )
 HOUSEHOLDS = TableSpec(
     "synthetic_households",
@@ -93,7 +91,6 @@ HOUSEHOLDS = TableSpec(
               ("regional_council_simplified", "bigint"), ("sa2", "bigint")),
     optional=(("income_band", "string"),),
     not_null=("regional_council_simplified", "sa2"),
-    codes=("regional_council_simplified", "sa2"),
 )
 
 SCENARIO_TABLES = (NETWORK, VOLUMES, TIMES, PASSENGERS, TRIPS, PERSONS, HOUSEHOLDS)
@@ -116,9 +113,10 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _bind(raw: DataFrame, spec: TableSpec, source: str, keep: Iterable[str] = ()) -> DataFrame:
+def _bind(raw: DataFrame, spec: TableSpec, source: str, keep: Iterable[str] = (),
+          needed: Iterable[str] = ()) -> DataFrame:
     present = {c.lower(): c for c in raw.columns}
-    missing = [c for c, _ in spec.required if c.lower() not in present]
+    missing = [c for c in (*(name for name, _ in spec.required), *needed) if c.lower() not in present]
     if missing:
         raise MissingColumnError(f"{source}: missing required column(s) {', '.join(missing)}")
     exprs: list[str] = []
@@ -127,7 +125,9 @@ def _bind(raw: DataFrame, spec: TableSpec, source: str, keep: Iterable[str] = ()
             exprs.append(f"CAST(NULL AS {dtype}) AS {_quote(name)}")
             continue
         c = _quote(present[name.lower()])
-        c = f"CAST(CAST({c} AS DOUBLE) AS {dtype})" if name in spec.codes else f"CAST({c} AS {dtype})"
+        if dtype == "bigint" and isinstance(raw.schema[present[name.lower()]].dataType, StringType):
+            c = f"CAST({c} AS DECIMAL(38, 2))"
+        c = f"CAST({c} AS {dtype})"
         if dtype == "double":
             c = f"nanvl({c}, CAST(NULL AS DOUBLE))"
         if name in spec.not_null:
@@ -139,12 +139,13 @@ def _bind(raw: DataFrame, spec: TableSpec, source: str, keep: Iterable[str] = ()
 
 
 def bind_table(raw: DataFrame, spec: TableSpec, source: str | None = None,
-               keep: Iterable[str] = ()) -> DataFrame:
+               keep: Iterable[str] = (), needed: Iterable[str] = ()) -> DataFrame:
     """Bind an already-loaded DataFrame to ``spec``: by name, typed, cleaned and checked.
 
-    Columns named in ``keep`` are passed through unchanged after the declared ones.
+    Columns named in ``keep`` are passed through unchanged after the declared ones. The optional
+    columns named in ``needed`` must be present.
     """
-    return _bind(raw, spec, source or spec.name, keep)
+    return _bind(raw, spec, source or spec.name, keep, needed)
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -153,13 +154,13 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec,
-               scenarios: Iterable[str] | None = None) -> DataFrame:
+               scenarios: Iterable[str] | None = None, needed: Iterable[str] = ()) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` as the declared, validated table."""
     path = table_path(data_dir, spec.name)
     raw = spark.read.schema(stored_schema(spark, path)).parquet(path)
     if scenarios is not None and "scenario" in raw.columns:
         raw = raw.filter(F.col("scenario").isin(list(scenarios)))
-    return _bind(raw, spec, path)
+    return _bind(raw, spec, path, needed=needed)
 
 
 def network(spark: SparkSession, data_dir: str, scenarios=None) -> DataFrame:
@@ -171,12 +172,12 @@ def hourly(spark: SparkSession, data_dir: str, kind: str, scenarios=None) -> Dat
     return read_table(spark, data_dir, HOURLY_TABLES[kind], scenarios)
 
 
-def trips(spark: SparkSession, data_dir: str, scenarios=None) -> DataFrame:
-    return read_table(spark, data_dir, TRIPS, scenarios)
+def trips(spark: SparkSession, data_dir: str, scenarios=None, needed: Iterable[str] = ()) -> DataFrame:
+    return read_table(spark, data_dir, TRIPS, scenarios, needed)
 
 
-def persons(spark: SparkSession, data_dir: str, scenarios=None) -> DataFrame:
-    return read_table(spark, data_dir, PERSONS, scenarios)
+def persons(spark: SparkSession, data_dir: str, scenarios=None, needed: Iterable[str] = ()) -> DataFrame:
+    return read_table(spark, data_dir, PERSONS, scenarios, needed)
 
 
 def households(spark: SparkSession, data_dir: str, scenarios=None) -> DataFrame:

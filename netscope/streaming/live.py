@@ -23,17 +23,21 @@ from pyspark.sql import functions as F
 from netscope.config import DEFAULT, ReportConfig
 from netscope.operators.expand import by_boundary, literal_grid
 from netscope.operators.fill import sum_with_domain
-from netscope.plans.network import period_rows_sql, with_hour_ratios
+from netscope.plans.network import period_rows_sql
 from netscope.session import checkpoint_root
 from netscope.sources import tables
 
 
-def _stream_table(spark: SparkSession, data_dir: str, spec: tables.TableSpec,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of ``data_dir`` as a file stream, bound and validated like the batch readers."""
+def stream_table(spark: SparkSession, data_dir: str, spec: tables.TableSpec,
+                 max_files_per_trigger: int | None = None, needed: tuple[str, ...] = ()) -> DataFrame:
+    """A table of ``data_dir`` as a file stream, bound and validated like the batch readers.
+
+    Files count however old they are: by default a stream leaves out those over a week older
+    than the newest one it has seen.
+    """
     path = tables.table_path(data_dir, spec.name)
     schema = tables.stored_schema(spark, path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.startswith("/") or path.startswith("file:")
@@ -44,7 +48,7 @@ def _stream_table(spark: SparkSession, data_dir: str, spec: tables.TableSpec,
             os.path.dirname(local_path))
     else:
         raw = reader.parquet(path)
-    return tables.bind_table(raw, spec, path)
+    return tables.bind_table(raw, spec, path, needed=needed)
 
 
 def _run_folder(spark: SparkSession, job: str, run: str | None) -> tuple[str, str]:
@@ -70,7 +74,7 @@ def live_trip_counts(spark: SparkSession, data_dir: str, run: str | None = None,
     one counter per (scenario, hour, council). Processes every file available now,
     then returns the result table.
     """
-    trips = _stream_table(spark, data_dir, tables.TRIPS, max_files_per_trigger)
+    trips = stream_table(spark, data_dir, tables.TRIPS, max_files_per_trigger, needed=("logged_at",))
     counts = (trips.groupBy("scenario",
                             F.window("logged_at", "1 hour").start.alias("window_start"),
                             F.col("end_regional_council").alias("region"))
@@ -94,19 +98,17 @@ def vkt_stream(spark: SparkSession, data_dir: str, mode: str = "pv", run: str |
     it is written, so once all rows have arrived the result equals the batch report.
     """
     network = tables.network(spark, data_dir)
-    volumes = _stream_table(spark, data_dir, tables.VOLUMES, max_files_per_trigger).filter(
+    volumes = stream_table(spark, data_dir, tables.VOLUMES, max_files_per_trigger).filter(
         F.col("mode") == mode)
-    links = network.select(F.col("scenario").alias("n_scenario"), "id", "length", "capacity",
-                           "regional_council", "sa2")
+    links = network.select(F.col("scenario").alias("n_scenario"), "id", "length", "regional_council", "sa2")
     pairs = volumes.join(links, (volumes.scenario == links.n_scenario)
                          & (volumes.link_id == links.id)).drop("n_scenario", "id")
-    per_period = with_hour_ratios(pairs).select(
-        "scenario", "regional_council", "sa2", F.expr(period_rows_sql(cfg)))
+    per_period = pairs.select("scenario", "regional_council", "sa2", F.expr(period_rows_sql(cfg, fields=("vkt",))))
     measured = (by_boundary(per_period, ["scenario", "period", "vkt"], cfg.boundaries)
                 .filter(F.col("region").isNotNull())
                 .groupBy("scenario", "boundary", "region", "period")
                 .agg(F.sum("vkt").alias("vkt")))
-    domain = by_boundary(network, ["scenario"], cfg.boundaries).select(
+    domain = by_boundary(network, ["scenario"], cfg.boundaries).distinct().select(
         "scenario", "boundary", "region", F.inline(literal_grid(period=list(cfg.period_names))))
     checkpoint, result = _run_folder(spark, "vkt_stream", run)
     keys = ["scenario", "boundary", "region", "period"]

@@ -13,11 +13,12 @@ from netscope.sources import folders, tables
 HOURLY = {"link_volumes": "volumes", "link_times": "times", "link_passengers": "passengers"}
 
 
-def _write_folders(src: str, root: str) -> list[str]:
+def write_folders(src: str, root: str, without=()) -> list[str]:
     """Lay the Parquet tables out as the model writes them: a CSV folder per scenario."""
     scenarios = set()
     for name in folders.FILES:
         df = pq.read_table(f"{src}/{name}.parquet").to_pandas()
+        df = df.drop(columns=[c for c in without if c in df])
         for scenario, part in df.groupby("scenario"):
             scenarios.add(scenario)
             os.makedirs(f"{root}/{scenario}", exist_ok=True)
@@ -35,7 +36,7 @@ def _write_folders(src: str, root: str) -> list[str]:
 def test_csv_folders_read_as_the_parquet_tables(spark, scratch):
     src = data_dir("sf0.001")
     root = f"{scratch}/runs"
-    scenarios = _write_folders(src, root)
+    scenarios = write_folders(src, root)
     read = folders.read_scenario_folders(spark, root, scenarios)
     for spec in tables.SCENARIO_TABLES:
         got = read[spec.name].toPandas()
@@ -48,7 +49,7 @@ def test_csv_folders_read_as_the_parquet_tables(spark, scratch):
 def test_reports_run_on_converted_folders(spark, scratch):
     src = data_dir("sf0.001")
     root = f"{scratch}/runs"
-    scenarios = _write_folders(src, root)
+    scenarios = write_folders(src, root)
     out = folders.convert_scenario_folders(spark, root, scenarios, f"{scratch}/tables")
     for name in ("sa2_layer", "council_layer"):
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")

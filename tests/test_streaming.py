@@ -1,6 +1,9 @@
 """Streaming reports: final results equal the batch reports, and restarts neither lose nor
 double-count rows."""
 
+import os
+from glob import glob
+
 import pandas as pd
 
 from frames import assert_same_rows, data_dir, duckdb_frame
@@ -17,7 +20,10 @@ def _split_table(spark, src, dst, name, parts):
 
     def add_next():
         i = state["next"]
+        before = set(glob(f"{dst}/{name}.parquet/part-*"))
         pieces[i].coalesce(1).write.mode("append").parquet(f"{dst}/{name}.parquet")
+        for new in set(glob(f"{dst}/{name}.parquet/part-*")) - before if i else ():
+            os.utime(new, (10**9, 10**9))  # years older than the first file
         state["next"] += 1
     return add_next
 
