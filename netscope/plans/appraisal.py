@@ -77,20 +77,27 @@ def travel_by_income(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
 
 
 def daily_tours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each traveller's trips chained into tours: a tour ends with the trip that ends at home.
+    """Each traveller's trips chained into tours: a tour ends with the trip that ends at home."""
+    return chained_tours(tables.trips(spark, data_dir, needed=("start_activity_type",))).drop("closed_at")
+
+
+def chained_tours(trips: DataFrame) -> DataFrame:
+    """Tours of all travellers of ``trips``, with when the last of a tour's trips was logged.
 
     Copies of a trip count once. Trips are ordered by departure, then by id.
     """
-    trips = tables.trips(spark, data_dir, needed=("start_activity_type",)).dropDuplicates(["scenario", "trip_id"]).select(
+    trips = trips.dropDuplicates(["scenario", "trip_id"]).select(
         "scenario", "person", clock_hours(F.col("dep_time"), "dep_time").alias("dep"), "trip_id",
         clock_hours(F.col("trav_time"), "trav_time").alias("trav"), distance_km(F.col("traveled_distance")).alias("km"),
-        F.col("start_activity_type").alias("start"), F.col("end_activity_type").alias("activity"))
+        F.col("start_activity_type").alias("start"), F.col("end_activity_type").alias("activity"), "logged_at")
     earlier = Window.partitionBy("scenario", "person").orderBy("dep", "trip_id").rowsBetween(Window.unboundedPreceding, -1)
     homes = F.coalesce(F.count(F.when(F.col("activity") == "home", 1)).over(earlier), F.lit(0))
     tours = trips.withColumn("tour", (homes + 1).cast("int")).groupBy("scenario", "person", "tour").agg(
-        F.array_sort(F.collect_list(F.struct("dep", "trip_id", "trav", "km", "start", "activity"))).alias("t"))
+        F.array_sort(F.collect_list(F.struct("dep", "trip_id", "trav", "km", "start", "activity"))).alias("t"),
+        F.max("logged_at").alias("closed_at"))
     return tours.select(
         "scenario", "person", "tour", F.size("t").cast("long").alias("trips"), F.col("t.activity").alias("activities"),
         F.expr("t[0].dep").alias("dep_hours"), F.expr("element_at(t, -1).dep + element_at(t, -1).trav - t[0].dep").alias("hours"),
         F.expr("aggregate(t.km, 0D, (a, x) -> a + x)").alias("km"),
-        F.expr("coalesce(t[0].start = 'home', false) AND coalesce(element_at(t, -1).activity = 'home', false)").alias("closed"))
+        F.expr("coalesce(t[0].start = 'home', false) AND coalesce(element_at(t, -1).activity = 'home', false)").alias("closed"),
+        "closed_at")

@@ -4,7 +4,7 @@ Keys are report names; each statement reads the input tables registered as views
 under their table names.
 """
 
-from netscope.plans import boundaries, population, quality, report, road, transit, trips
+from netscope.plans import boundaries, demand, geography, population, quality, report, road, transit, trips
 from netscope.streaming import live
 
 ORACLE_SQL: dict[str, str] = {
@@ -60,6 +60,9 @@ ORACLE_SQL: dict[str, str] = {
     "sa2_lookup": boundaries.SA2_LOOKUP_SQL,
     "vkt_stream": road.VEHICLE_KM_SQL,
     "live_trip_counts": live.LIVE_TRIP_COUNTS_SQL,
+    "region_neighbours": geography.REGION_NEIGHBOURS_SQL,
+    "commuting_zones": demand.COMMUTING_ZONES_SQL,
+    "travellers_en_route": demand.TRAVELLERS_EN_ROUTE_SQL,
     "pv_report": report.PV_REPORT_SQL,
     "pt_report": report.PT_REPORT_SQL,
     "assignment_report": report.ASSIGNMENT_REPORT_SQL,

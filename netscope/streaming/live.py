@@ -1,12 +1,12 @@
 """Reports maintained incrementally while model output files arrive.
 
-Both jobs read a table folder as a file stream, keep running aggregates in Spark's
-state store and, after every micro-batch, overwrite a result table with the full
-current answer (complete output mode). Progress and state live in a checkpoint
+The jobs read a table folder as a file stream and keep running aggregates in Spark's
+state store. After every micro-batch they overwrite a result table with the full
+current answer (complete output mode) or, for tours, add what has changed. Progress and state live in a checkpoint
 folder, so a stopped job restarted with the same ``run`` (or setting
 ``netscope.stream.run``), in the same application or a new one, resumes from its last
-committed batch: replayed batches rewrite the same full answer, so rows are
-neither lost nor counted twice.
+committed batch: replayed batches rewrite the same answer, so rows are neither lost
+nor counted twice.
 
 Checkpoints and result tables go under the session's checkpoint folder
 (``spark.checkpoint.dir``), which on a cluster must be shared storage.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from netscope.config import DEFAULT, ReportConfig
 from netscope.operators.expand import by_boundary, literal_grid
 from netscope.operators.fill import sum_with_domain
+from netscope.plans.appraisal import chained_tours
 from netscope.plans.network import period_rows_sql
 from netscope.session import checkpoint_root
 from netscope.sources import tables
@@ -57,8 +58,8 @@ def _run_folder(spark: SparkSession, job: str, run: str | None) -> tuple[str, st
     return f"{root}/checkpoint", f"{root}/result"
 
 
-def _run_to_end(stream: DataFrame, checkpoint: str, write_batch) -> None:
-    q = (stream.writeStream.outputMode("complete")
+def _run_to_end(stream: DataFrame, checkpoint: str, write_batch, mode: str = "complete") -> None:
+    q = (stream.writeStream.outputMode(mode)
          .option("checkpointLocation", checkpoint)
          .foreachBatch(write_batch)
          .trigger(availableNow=True)
@@ -121,6 +122,31 @@ def vkt_stream(spark: SparkSession, data_dir: str, mode: str = "pv", run: str |
     return spark.read.parquet(result)
 
 
+def live_tours(spark: SparkSession, data_dir: str, run: str | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Tours from home to home, reported while trips stream in, and when each was complete.
+
+    The state holds the trips of each traveller's day. A batch writes the closed tours of the
+    travellers it brought trips of, so a late trip can lengthen, split or renumber tours that were
+    reported before; the result takes each traveller's latest report.
+    """
+    trips = stream_table(spark, data_dir, tables.TRIPS, max_files_per_trigger, needed=("start_activity_type", "logged_at"))
+    parts = ["trip_id", "dep_time", "trav_time", "traveled_distance", "start_activity_type", "end_activity_type", "logged_at"]
+    days = trips.groupBy("scenario", "person").agg(F.collect_set(F.struct(*parts)).alias("day"))
+    checkpoint, result = _run_folder(spark, "live_tours", run)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tours = chained_tours(batch.select("scenario", "person", F.inline("day")))
+        own = F.struct("tour", "trips", "dep_hours", "hours", "km", "closed_at")
+        # Travellers without a closed tour are written too: their earlier report no longer holds.
+        tours.groupBy("scenario", "person").agg(F.collect_list(F.when(F.col("closed"), own)).alias("tours")).write.mode(
+            "overwrite").parquet(f"{result}/batch={batch_id}")
+
+    _run_to_end(days, checkpoint, write_batch, "update")
+    latest = spark.read.parquet(result).groupBy("scenario", "person").agg(F.max_by("tours", "batch").alias("tours"))
+    return latest.select("scenario", "person", F.inline("tours"))
+
+
 # DuckDB statement stating the final result of live_trip_counts once every row is in.
 LIVE_TRIP_COUNTS_SQL = """
 SELECT scenario, date_trunc('hour', logged_at) AS window_start, end_regional_council AS region,
