@@ -86,11 +86,12 @@ def label_copies(spark: SparkSession, path: str, checkpoint: str | None = None,
         "exact-dedup-keepers")
     docs = _located(spark.read.parquet(path), id_col, text_col, digest)
     carried = ["place", "digest"] + ["document"] * with_document
-    hits = docs.select("digest", "content").join(
-        state.filter("copies > 1").select("digest"), "digest", "left_semi")
+    hot = tables.hot_keys(state, "digest", "copies")
+    # Only the least and greatest text of a hot digest leave a task.
+    hits = tables.join_keyed(docs.select("digest", "content"), state.filter("copies > 1").select("digest"), "digest", hot)
     mixed = tables.written(spark, hits.groupBy("digest").agg(
         (F.min("content") != F.max("content")).alias("mixed")).filter("mixed").select("digest"), "mixed-digests")
-    labelled = docs.select(*carried).join(state, "digest")
+    labelled = tables.join_keyed(docs.select(*carried), state, "digest", hot)
     if not mixed.isEmpty():
         same = Window.partitionBy("digest", "content")
         apart = (docs.join(mixed, "digest", "left_semi")

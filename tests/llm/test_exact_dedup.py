@@ -66,3 +66,11 @@ def test_whole_tables_are_read_in_place(spark, documents, scratch):
     docs = spark.read.parquet(f"{scratch}/d")
     assert exact_dedup.stored_path(spark, docs).endswith(f"{scratch}/d")
     assert not exact_dedup.stored_path(spark, docs.filter("doc_id > 0")).endswith(f"{scratch}/d")
+
+
+def test_hot_texts_are_labelled_like_others(spark, documents, scratch):
+    texts = ["hot"] * 300 + ["warm"] * 150 + ["cold", "cold", "single"]
+    documents(texts).repartition(5).write.parquet(f"{scratch}/d")
+    for digest in (exact_dedup.sha256, lambda text: F.substring(F.sha2(text, 256), 1, 1)):
+        got = exact_dedup.label_copies(spark, f"{scratch}/d", digest=digest).collect()
+        assert sorted(tuple(r)[:4] for r in got) == [r[:4] for r in expected(list(enumerate(texts)))]
