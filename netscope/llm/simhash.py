@@ -166,9 +166,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
                                              ["anchor", "fingerprint", "home"])
 
     copies = distinct.select("fingerprint").mapInArrow(spread, "anchor int, fingerprint long, home boolean")
-    roots = components.smallest_reachable(spark, _links(copies, distance))
-    member = distinct.join(roots.select(F.col("a").alias("fingerprint"), F.col("b").alias("root")), "fingerprint", "left"
-                           ).withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(member.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "id", "fingerprint", "component_id")
+    # Nodes are told apart by fingerprint and compared by the smallest id that has it, so that the
+    # smallest node of a component names its smallest id; missing ids come last.
+    node = F.struct(F.col("first").isNull().alias("missing"), "first", "fingerprint")
+    nodes = tables.written(spark, distinct.select("fingerprint", node.alias("node")), "nodes")
+    links = _links(copies, distance)
+    for end in "ab":
+        links = links.join(nodes.withColumnsRenamed({"fingerprint": end, "node": f"node_{end}"}), end)
+    roots = components.smallest_reachable(spark, links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    groups = nodes.join(roots.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").getField("first").alias("component_id"))
+    hot = tables.hot_keys(marked.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")), "fingerprint", "n")
+    return tables.join_keyed(marked, groups, "fingerprint", hot).select("id", "fingerprint", "component_id")

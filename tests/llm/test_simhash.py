@@ -48,6 +48,18 @@ def test_odd_texts(spark, documents):
     assert simhash.near_duplicates(spark, documents(["a"]).limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids(spark, documents):
+    texts = ["a b c d e"] * 250 + ["other words here now"] * 2 + ["a b c d e", "one more text of its own", "x y"]
+    ids = [*range(250), None, 7, 7, None, 300]
+    docs = documents(texts, ids=ids).selectExpr("*", "1 as fingerprint", "2 as node", "3 as id")
+    rows = simhash.near_duplicates(spark, docs).collect()
+    groups = {plain_fingerprint(t): [] for t in texts}
+    for i, t in zip(ids, texts):
+        groups[plain_fingerprint(t)].append(i)
+    expected = [(i, min((j for j in groups[plain_fingerprint(t)] if j is not None), default=None)) for i, t in zip(ids, texts)]
+    assert sorted(((r.id, r.component_id) for r in rows), key=str) == sorted(expected, key=str)
+
+
 def test_documents_match_all_pairs(spark):
     docs = tables.read(spark, f"{os.environ['TEST_DATA_DIR']}/odd", "documents")
     check(simhash.near_duplicates(spark, docs).collect(), {r.doc_id: r.text for r in docs.collect()})
