@@ -40,7 +40,7 @@ SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}  # without it a te
 KINDS = (*PATTERNS, "term")
 
 CONTEXT_WORDS = 8  # on either side of an entity
-CONTEXT_CHARACTERS = 160
+CONTEXT_CHARACTERS = 2000  # enough for as many very long words
 SURE = 3  # texts with a word beside an entity from which on counts are not smoothed
 DISCLOSURE = 0.95
 SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
@@ -131,16 +131,21 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 
 
+def text_hash(text: Column) -> Column:
+    """What stands for a text where texts are compared: its SHA-256, as no two texts share one."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def personal_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text_hash, base, spans) of every row: the matches of the patterns, and those with
     the disclosing terms added.
 
     A span has start and end (code points, end not included), kind and value. Spans may
     overlap; each kind's own don't. A null text is an empty one and has no spans. Rows that
-    repeat an id and its text have the same spans and keep a row each.
+    repeat an id and its text have the same spans and keep a row each; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
-        "text_hash", F.xxhash64("text"))
+        "text_hash", text_hash(F.col("text")))
     texts = tables.bucketed(spark, with_base_spans(rows.select("text_hash", "text").dropDuplicates(["text_hash"])),
                             "different-texts", "text_hash")
     terms = tables.written(spark, disclosing_terms(texts), "disclosing-terms")
@@ -153,7 +158,9 @@ def personal_spans(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     found = (texts.select("text_hash", "base").join(added, "text_hash", "left")
              .select("text_hash", "base", F.expr("if(added is null, base, array_sort(concat(base, added)))").alias("spans"))
              .filter("size(spans) > 0"))
-    return rows.select("id", "text_hash").join(found, "text_hash", "left").select(
+    copies = tables.written(spark, rows.select("id", "text_hash"), "text-hashes")
+    hot = tables.hot_keys(copies.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")), "text_hash", "n")
+    return tables.join_keyed(copies, found, "text_hash", hot, "left").select(
         "id", "text_hash", *(F.coalesce(c, F.array()).alias(c) for c in ("base", "spans")))
 
 
@@ -176,6 +183,6 @@ def sanitised(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text
     spans = personal_spans(spark, docs, id_col, text_col).filter("size(spans) > 0").select(
         F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")).dropDuplicates(["_hash"])
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return (docs.withColumn("_hash", F.xxhash64(text)).join(spans, "_hash", "left")
+    return (docs.withColumn("_hash", text_hash(text)).join(spans, "_hash", "left")
             .withColumn(text_col, F.when(F.col("_spans").isNotNull(), generalised(f"`{text_col}`", "_spans"))
                         .otherwise(F.col(text_col))).select(*docs.columns))
