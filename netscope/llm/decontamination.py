@@ -9,7 +9,7 @@ first finds the runs of words whose neighbouring pairs all occur in items.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,8 +22,9 @@ from netscope.llm.batches import flat_bytes, text_slices
 from netscope.llm.words import LOWER, word_hashes, word_spans
 
 WINDOW = 13
-# One automaton holds about this much text; a larger benchmark takes several passes.
-BLOCK_BYTES = 8 << 20
+# One automaton holds about this much text, in some forty times the memory; a larger benchmark
+# takes several passes.
+BLOCK_BYTES = 4 << 20
 
 # Words are made of letters, digits and all characters beyond ASCII.
 SEPARATORS = np.ones(256, bool)
@@ -31,43 +32,65 @@ SEPARATORS[0x30:0x3A] = SEPARATORS[0x61:0x7B] = SEPARATORS[0x80:] = False
 
 
 class SuffixAutomaton:
-    """All passages of the added word sequences; state 0 is the empty passage."""
+    """All passages of the added word sequences; state 0 is the empty passage.
+
+    Most states have one edge and belong to one item. Those lie in arrays, and only what is
+    beyond the first of each in dictionaries.
+    """
 
     def __init__(self, window: int):
         self.window = window
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        self.items: dict[int, set[str]] = defaultdict(set)  # by the state of a whole window
-        self.short: dict[int, int] = {}  # by state: the words of a whole item that is shorter
-        self.short_items: dict[int, set[str]] = defaultdict(set)
-
-    def _new(self, length: int, edges: dict[int, int], link: int) -> int:
-        self.next.append(edges)
+        self.word, self.target = array("i", [-1]), array("i", [-1])  # the first edge of each state
+        self.more: dict[int, dict[int, int]] = {}  # its other edges
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self.names: list[str] = []
+        self.owner, self.shared = array("i"), {}  # items by state: the first one, and all if there are more
+        self.short: dict[int, int] = {}  # by state: the words of a whole item that is shorter than a window
+
+    def step(self, state: int, word: int) -> int:
+        """Where ``word`` leads from a state, or -1."""
+        if self.word[state] == word:
+            return self.target[state]
+        return self.more[state].get(word, -1) if state in self.more else -1
+
+    def _connect(self, state: int, word: int, target: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.target[state] = word, target
+        else:
+            self.more.setdefault(state, {})[word] = target
+
+    def _new(self, length: int, link: int, like: int | None = None) -> int:
+        """A new state, with the edges of the state ``like``."""
+        state = len(self.length)
+        self.word.append(-1 if like is None else self.word[like])
+        self.target.append(-1 if like is None else self.target[like])
+        if like in self.more:
+            self.more[state] = dict(self.more[like])
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
+        return state
 
     def _split(self, state: int, word: int) -> int:
         """The state of exactly one more word than ``state``, reached from it by ``word``."""
-        target = self.next[state][word]
+        target = self.step(state, word)
         if self.length[target] == self.length[state] + 1:
             return target
-        copy = self._new(self.length[state] + 1, dict(self.next[target]), self.link[target])
+        copy = self._new(self.length[state] + 1, self.link[target], target)
         self.link[target] = copy
-        while state >= 0 and self.next[state].get(word) == target:
-            self.next[state][word] = copy
+        while state >= 0 and self.step(state, word) == target:
+            self._connect(state, word, copy)
             state = self.link[state]
         return copy
 
     def add(self, words: Iterable[int]) -> None:
         last = 0
         for word in words:
-            if word in self.next[last]:
+            if self.step(last, word) >= 0:
                 last = self._split(last, word)
                 continue
-            new, state = self._new(self.length[last] + 1, {}, 0), last
-            while state >= 0 and word not in self.next[state]:
-                self.next[state][word] = new
+            new, state = self._new(self.length[last] + 1, 0), last
+            while state >= 0 and self.step(state, word) < 0:
+                self._connect(state, word, new)
                 state = self.link[state]
             if state >= 0:
                 self.link[new] = self._split(state, word)
@@ -77,39 +100,60 @@ class SuffixAutomaton:
         """After each word: the state and length of the longest passage that ends there."""
         state = length = 0
         for word in words:
-            while state and word not in self.next[state]:
+            while (after := self.step(state, word)) < 0 and state:
                 state = self.link[state]
                 length = self.length[state]
-            if word in self.next[state]:
-                state, length = self.next[state][word], length + 1
+            if after >= 0:
+                state, length = after, length + 1
             yield state, length
 
-    def label(self, words: list[int], item: str) -> None:
-        """Note which item the windows of an added sequence belong to."""
-        for state, length in self.walk(words):
+    def label(self, items: list[tuple[str | None, list[int]]]) -> None:
+        """Note which items the windows of all added sequences belong to. Nothing is added later."""
+        link, length = np.array(self.link), np.array(self.length)
+        link[0] = 0
+        # The shortest ending of each state's passages that is a window, along its links.
+        self.window_state = _furthest(np.where(length[link] >= self.window, link, np.arange(len(link))))
+        self.owner = array("i", [-1]) * len(link)
+        for item, words in items:
+            self.names.append(item)
+            last = None
+            for state, size in self.walk(words):
+                if size >= self.window and self.window_state[state] != last:
+                    last = int(self.window_state[state])
+                    self._belongs(last, len(self.names) - 1)
+            if 0 < len(words) < self.window:
+                self.short[state] = len(words)
+                self._belongs(state, len(self.names) - 1)
+        own = np.zeros(len(link), bool)
+        own[list(self.short)] = True
+        self.next_short = _furthest(np.where(own, np.arange(len(link)), link))  # itself, or the next along the links
+
+    def _belongs(self, state: int, item: int) -> None:
+        if self.owner[state] < 0:
+            self.owner[state] = item
+        elif self.owner[state] != item:
+            self.shared.setdefault(state, {self.owner[state]}).add(item)
+
+    def items(self, state: int) -> set[str]:
+        """Ids of the items that have a window or, if shorter, are the passage of a state; those without an id are left out."""
+        return {self.names[i] for i in self.shared.get(state, (self.owner[state],))} - {None}
+
+    def hits(self, words: list[int]) -> Iterator[tuple[int, int, int]]:
+        """(first word, word after the last, state) of every window that occurs."""
+        for end, (state, length) in enumerate(self.walk(words), 1):
             if length >= self.window:
-                self.items[self._window_state(state)].add(item)
-        if 0 < len(words) < self.window:
-            while self.length[self.link[state]] >= len(words):
+                yield end - self.window, end, int(self.window_state[state])
+            while (state := int(self.next_short[state])) > 0:
+                if self.short[state] <= length:
+                    yield end - self.short[state], end, state
                 state = self.link[state]
-            self.short[state] = len(words)
-            self.short_items[state].add(item)
 
-    def _window_state(self, state: int) -> int:
-        while self.length[self.link[state]] >= self.window:
-            state = self.link[state]
-        return state
 
-    def hits(self, words: list[int]) -> Iterator[tuple[int, int, set[str]]]:
-        """(first word, word after the last, items) of every window that occurs."""
-        for end, (state, length) in enumerate(self.walk(words), 1):
-            if length >= self.window:
-                state = self._window_state(state)
-                yield end - self.window, end, self.items[state]
-            while state > 0:
-                if (size := self.short.get(state, length + 1)) <= length:
-                    yield end - size, end, self.short_items[state]
-                state = self.link[state]
+def _furthest(after: np.ndarray) -> np.ndarray:
+    """Where each chain of steps ends."""
+    while ((further := after[after]) != after).any():
+        after = further
+    return after
 
 
 class Benchmark:
@@ -126,8 +170,7 @@ class Benchmark:
         self.automaton = SuffixAutomaton(window)
         for sequence in sequences:
             self.automaton.add(sequence)
-        for (item, _), sequence in zip(items, sequences):
-            self.automaton.label(sequence, item)
+        self.automaton.label([(item, sequence) for (item, _), sequence in zip(items, sequences)])
         self.shortest = min([window, *(len(s) for s in sequences if s)])
         hashes = word_hashes(body, starts, ends)
         self.known = np.unique(hashes)
@@ -172,9 +215,11 @@ def _match(part: pa.RecordBatch, benchmark: Benchmark) -> pa.RecordBatch:
     for first, last in zip(*benchmark.runs(word_hashes(body, starts, ends), before)):
         words = [benchmark.words.get(body[starts[i]:ends[i]].tobytes(), -1) for i in range(first, last)]
         row = int(np.searchsorted(before, first, side="right")) - 1
-        for a, b, found in benchmark.automaton.hits(words):
+        states = set()
+        for a, b, state in benchmark.automaton.hits(words):
             hits[row] += int(first + a - before[row]), int(first + b - before[row])
-            items[row] |= found
+            states.add(state)
+        items[row] = items[row].union(*map(benchmark.automaton.items, states))
     new = {"_hits": pa.array(hits, pa.list_(pa.int64())), "_items": pa.array(map(sorted, items), pa.list_(pa.string()))}
     return pa.RecordBatch.from_arrays([new.get(n, c) for n, c in zip(part.schema.names, part.columns)],
                                       part.schema.names)
@@ -207,9 +252,9 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFram
 
     Returns id, ``document`` (the whole row), n_words, n_hit (words inside a window that some
     item contains), spans (the hit passages, as code points from start to before end) and
-    items (ids, as strings, of items whose windows occur). Words are compared without the case
+    items (ids, as strings, of items whose windows occur; one without an id counts as a hit only). Words are compared without the case
     of A to Z; an item of fewer words than a window is one window, one without words none. A
-    null or empty text has no words. Repeated rows keep a row each. Only ``block_bytes`` of
+    null or empty text has no words. Repeated rows keep a row each; an empty table gives no rows. Only ``block_bytes`` of
     the benchmark are sent to the executors at once; a larger one takes several passes.
     """
     item = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))

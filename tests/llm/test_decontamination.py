@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 
 from netscope.llm import decontamination, tables
 
@@ -50,6 +52,32 @@ def test_random_texts_of_few_words(spark, documents, blocks):
     check(spark, documents(texts), benchmark, dict(enumerate(texts)), items, window=5, block_bytes=blocks)
 
 
+def test_missing_ids_and_clashing_names(spark, documents):
+    benchmark = spark.createDataFrame([(None, "a b c"), ("7", "b c d e"), ("7", "a b c")], "item_id string, text string").withColumn("_hits", F.lit(1))
+    docs = documents(["x a b c d e", "a b c", "b"]).selectExpr("*", "1 as _text", "2 as items", "3 as n_hit")
+    found = decontamination.benchmark_passages(spark, docs, benchmark).collect()
+    assert sorted((r.id, r.n_hit, r["items"]) for r in found) == [(0, 5, ["7"]), (1, 3, ["7"]), (2, 0, [])]
+    found = decontamination.benchmark_passages(spark, docs, benchmark.limit(1)).collect()
+    assert sorted((r.id, r.n_hit, r["items"]) for r in found) == [(0, 3, []), (1, 3, []), (2, 0, [])]
+
+
+def test_one_word_over_and_over(spark, documents):
+    items = [("long", "a " * 20_000), ("short", "a a a"), ("one", "a")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = decontamination.benchmark_passages(spark, documents(["a " * 200_000, "a a"]), benchmark).orderBy("id").collect()
+    assert [(r.n_words, r.n_hit, r["items"]) for r in found] == [(200_000, 200_000, ["long", "one", "short"]), (2, 2, ["one"])]
+
+
+def test_automaton_takes_little_memory():
+    rng = random.Random(2)
+    items = [(str(i), " ".join(f"w{int(rng.paretovariate(0.5)) % 50_000}" for _ in range(100))) for i in range(1000)]
+    tracemalloc.start()
+    kept = decontamination.Benchmark(items, 13)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept.words and used < 80 * sum(len(t) for _, t in items)
+
+
 def test_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/odd"
     docs, benchmark = tables.read(spark, folder, "documents"), tables.read(spark, folder, "benchmark")
