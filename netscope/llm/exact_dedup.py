@@ -87,11 +87,13 @@ def label_copies(spark: SparkSession, path: str, checkpoint: str | None = None,
     docs = _located(spark.read.parquet(path), id_col, text_col, digest)
     carried = ["place", "digest"] + ["document"] * with_document
     hot = tables.hot_keys(state, "digest", "copies")
+    # A state small enough to be broadcast is joined the same way as any other.
+    merged = state.hint("merge")
     # Only the least and greatest text of a hot digest leave a task.
-    hits = tables.join_keyed(docs.select("digest", "content"), state.filter("copies > 1").select("digest"), "digest", hot)
+    hits = tables.join_keyed(docs.select("digest", "content"), merged.filter("copies > 1").select("digest"), "digest", hot)
     mixed = tables.written(spark, hits.groupBy("digest").agg(
         (F.min("content") != F.max("content")).alias("mixed")).filter("mixed").select("digest"), "mixed-digests")
-    labelled = tables.join_keyed(docs.select(*carried), state, "digest", hot)
+    labelled = tables.join_keyed(docs.select(*carried), merged, "digest", hot)
     if not mixed.isEmpty():
         same = Window.partitionBy("digest", "content")
         apart = (docs.join(mixed, "digest", "left_semi")
