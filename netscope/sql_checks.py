@@ -4,7 +4,7 @@ Keys are report names; each statement reads the input tables registered as views
 under their table names.
 """
 
-from netscope.plans import boundaries, demand, geography, population, quality, report, road, transit, trips
+from netscope.plans import access, boundaries, demand, geography, population, quality, report, road, transit, trips
 from netscope.streaming import live
 
 ORACLE_SQL: dict[str, str] = {
@@ -63,6 +63,8 @@ ORACLE_SQL: dict[str, str] = {
     "region_neighbours": geography.REGION_NEIGHBOURS_SQL,
     "commuting_zones": demand.COMMUTING_ZONES_SQL,
     "travellers_en_route": demand.TRAVELLERS_EN_ROUTE_SQL,
+    "daytime_population": access.DAYTIME_POPULATION_SQL,
+    "mode_shift": access.MODE_SHIFT_SQL,
     "pv_report": report.PV_REPORT_SQL,
     "pt_report": report.PT_REPORT_SQL,
     "assignment_report": report.ASSIGNMENT_REPORT_SQL,
