@@ -3,8 +3,11 @@
 The words of a shard's segments (see :mod:`netscope.llm.repeats`) are held as their
 Burrows-Wheeler transform in a wavelet matrix of packed bits (Ferragina and Manzini;
 Claude, Navarro and Ordóñez). Backward search extends a pattern to the left one word at a
-time and always knows how often it occurs. Segments are streamed through the index: where a
-whole one occurs again, so do all its windows; the others are searched window by window.
+time and always knows how often it occurs. Segments are streamed through the index once, from their
+last word to their first. This gives the matching statistics: how long the longest passage is that
+starts at a word and occurs again. Where no longer match exists, words are dropped from the match's
+right end, just as many as it takes to occur in more places (Ohlebusch, Gog and Kügel). Windows
+repeat where the match is at least as long as they are.
 """
 
 from __future__ import annotations
@@ -19,10 +22,11 @@ WINDOW = 35
 GRAM = 8
 
 
-def suffix_array(sequence: np.ndarray, depth: int) -> np.ndarray:
-    """Order of suffixes by their first ``depth`` elements at least, by doubling."""
+def suffix_array(sequence: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of suffixes by their first ``depth`` elements at least, by doubling, and how many
+    elements each has in common with the one before it. The first has -1, as has the end."""
     rank, size = sequence.astype(np.uint64), 1
-    order = np.argsort(rank, kind="stable")
+    order, ranks = np.argsort(rank, kind="stable"), [rank]
     while size < depth:
         follow = np.zeros(len(rank), np.uint64)
         follow[:-size] = rank[size:] + np.uint64(1)
@@ -31,8 +35,25 @@ def suffix_array(sequence: np.ndarray, depth: int) -> np.ndarray:
         key = key[order]
         rank = np.empty(len(rank), np.uint64)
         rank[order] = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]]))
+        ranks.append(rank)
         size *= 2
-    return order
+    common, one, other = np.zeros(len(order) - 1, np.int64), order[:-1].copy(), order[1:].copy()
+    for rank in reversed(ranks):  # equal ranks mean that the next ``size`` elements are equal
+        same = np.append(rank, [len(rank) + 1])[one] == np.append(rank, [len(rank) + 2])[other]
+        for x in (common, one, other):
+            x[same] += size
+        one, other = np.minimum(one, len(order)), np.minimum(other, len(order))
+        size //= 2
+    return order, np.concatenate([[-1], common, [-1]])
+
+
+def _last_smaller(x: np.ndarray) -> np.ndarray:
+    """Where the last smaller number before each one is; the first and last number are the smallest."""
+    before = np.maximum(np.arange(len(x)) - 1, 0)
+    open_ = np.arange(1, len(x) - 1)
+    while len(open_ := open_[x[before[open_]] >= x[open_]]):
+        before[open_] = before[before[open_]]
+    return before
 
 
 class WaveletMatrix:
@@ -63,7 +84,9 @@ class FMIndex:
     """Counts of patterns in weighted segments. Numbers from 1 stand for words; 0 ends a segment."""
 
     def __init__(self, sequence: np.ndarray, weights: np.ndarray, depth: int):
-        order = suffix_array(sequence, depth)
+        order, self.common = suffix_array(sequence, depth)
+        self.wider_low = _last_smaller(self.common)
+        self.wider_high = len(sequence) - _last_smaller(self.common[::-1])[::-1]
         self.matrix = WaveletMatrix(sequence[order - 1])
         values = np.arange(int(sequence.max()) + 1)
         smaller = np.concatenate([[0], np.cumsum(np.bincount(sequence))])[:-1]
@@ -71,20 +94,27 @@ class FMIndex:
         self.weight = np.concatenate([[0], np.cumsum(weights[order])])
         self.size = len(sequence)
 
-    def repeated(self, sequence: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Whether the patterns sequence[start:end] occur more than once; a search ends as soon as not."""
-        low, high = np.zeros(len(start), np.int64), np.full(len(start), self.size)
-        at, active = end.copy(), np.arange(len(start))
-        out = np.zeros(len(start), bool)
-        while len(active):
-            at[active] -= 1
-            word = sequence[at[active]]
-            both = self.matrix.place(np.concatenate([word, word]), np.concatenate([low[active], high[active]]))
-            low[active], high[active] = (both + np.tile(self.shift[word], 2)).reshape(2, -1)
-            active = active[self.weight[high[active]] - self.weight[low[active]] > 1]
-            found = at[active] == start[active]
-            out[active[found]] = True
-            active = active[~found]
+    def matching_statistics(self, sequence: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """For every place in the streams sequence[start:end], all read at once: the length of the longest
+        passage of the stream that starts there and occurs more than once."""
+        out = np.zeros(len(sequence), np.int64)
+        at, first = end[end > start], start[end > start]
+        low, high, length = np.zeros(len(at), np.int64), np.full(len(at), self.size), np.zeros(len(at), np.int64)
+        while len(at):
+            word = sequence[at - 1]
+            both = self.matrix.place(np.concatenate([word, word]), np.concatenate([low, high])) + np.tile(self.shift[word], 2)
+            further = self.weight[both[len(at):]] - self.weight[both[:len(at)]] > 1
+            # Matches that can't be extended get shorter, until they occur where the word stands before them.
+            left, right = self.common[low], self.common[high]
+            shorter = np.maximum(left, right)
+            moved = further | (length == 0)
+            low, high = (np.where(further, new, np.where(moved | (edge < shorter), old, wider[old])) for new, old, edge, wider in (
+                (both[:len(at)], low, left, self.wider_low), (both[len(at):], high, right, self.wider_high)))
+            length = np.where(further, length + 1, np.where(moved, 0, shorter))
+            at = at - moved
+            out[at[moved]] = length[moved]
+            rest = at > first
+            at, first, low, high, length = (x[rest] for x in (at, first, low, high, length))
         return out
 
 
@@ -100,15 +130,12 @@ def repeated_windows(texts: list[bytes], segment: np.ndarray, ids: np.ndarray) -
     sequence[inside] = codes
     copies = np.bincount(segment, minlength=len(texts))
     index = FMIndex(sequence, np.repeat(copies, lengths + 1), int(lengths.max()) + 1)
+    statistics = index.matching_statistics(sequence, end - lengths, end)
     count = lengths - WINDOW + 1
+    owner = np.repeat(np.arange(len(texts)), count)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    hit = statistics[(end - lengths)[owner] + place] >= WINDOW
     bits = np.zeros(len(texts), np.uint64)
-    whole = index.repeated(sequence, end - lengths, end)
-    bits[whole] = (np.uint64(1) << count[whole].astype(np.uint64)) - np.uint64(1)
-    rest = np.flatnonzero(~whole)
-    owner = np.repeat(rest, count[rest])
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(count[rest]) - count[rest], count[rest])
-    start = (end - lengths)[owner] + place
-    hit = index.repeated(sequence, start, start + WINDOW)
     np.bitwise_or.at(bits, owner[hit], np.uint64(1) << place[hit].astype(np.uint64))
     return bits.astype(np.uint32)[segment]
 

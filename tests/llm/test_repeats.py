@@ -117,12 +117,20 @@ def test_deep_shallow_order_is_the_suffix_order():
     assert (np.diff(group) == [a != b for a, b in zip(found, found[1:])]).all()
 
 
-def test_index_counts_patterns():
-    rng = np.random.default_rng(4)
-    sequence = np.append(rng.integers(1, 4, 300), 0)
-    index = fm_index.FMIndex(sequence, np.ones(301, np.int64), 12)
-    start = rng.integers(0, 290, 200)
-    end = start + rng.integers(1, 10, 200)
+@pytest.mark.parametrize("letters", [1, 2, 5, 200])
+def test_matching_statistics(letters):
+    rng = np.random.default_rng(letters)
+    parts = [rng.integers(1, letters + 1, n) for n in (1, 40, 60, 33, 60, 2)]
+    parts[4][10:50] = parts[2][5:45]
+    sequence = np.concatenate([np.append(p, 0) for p in parts])
+    weights = np.repeat([1, 1, 1, 3, 1, 1], [len(p) + 1 for p in parts])
+    end = np.cumsum([len(p) + 1 for p in parts]) - 1
+    start = end - [len(p) for p in parts]
     text = bytes(sequence.tolist())
-    expected = [sum(text.startswith(text[a:b], i) for i in range(301)) > 1 for a, b in zip(start, end)]
-    assert index.repeated(sequence, start, end).tolist() == expected
+    count = lambda a, b: sum(int(weights[i]) for i in range(len(text)) if text.startswith(text[a:b], i))
+    expected = np.zeros(len(text), int)
+    for a, b in zip(start, end):
+        for i in range(a, b):
+            expected[i] = max((n for n in range(1, b - i + 1) if count(i, i + n) > 1), default=0)
+    index = fm_index.FMIndex(sequence, weights, 61)
+    assert index.matching_statistics(sequence, start, end).tolist() == expected.tolist()
