@@ -130,8 +130,10 @@ def mode_shift(spark: SparkSession, data_dir: str, base: str = "base-ref", cfg:
     main = metres.groupBy("scenario", "person").agg(F.min(F.struct((-F.col("metres")).alias("metres"), "mode")).getField("mode").alias("mode"))
     persons = _persons(spark, data_dir).select("scenario", "person", council_name(F.col("regional_council_simplified"), cfg).alias("region")).join(
         main, ["scenario", "person"], "left")
-    before = persons.filter(F.col("scenario") == base).select("person", "region", F.col("mode").alias("base_mode"))
-    return persons.filter(F.col("scenario") != base).drop("region").join(before, "person").groupBy(
+    is_base = F.col("scenario") == base
+    both = persons.groupBy("person").agg(F.max(F.when(is_base, F.struct("region", F.col("mode").alias("base_mode")))).alias("before"),
+                                         F.collect_list(F.when(~is_base, F.struct("scenario", "mode"))).alias("others"))
+    return both.filter("before IS NOT NULL").select("before.*", F.inline("others")).groupBy(
         "scenario", "region", "base_mode", "mode").agg(F.count(F.lit(1)).alias("persons"))
 
 
