@@ -122,19 +122,29 @@ def mode_shift(spark: SparkSession, data_dir: str, base: str = "base-ref", cfg:
 
     The main mode covers the most whole metres, at a tie the first by name; persons without such
     trips have none. Persons count if both scenarios have them, whether they change or not.
+
+    Persons and trips of all scenarios are dealt out once, by person. Copies of a trip name the same
+    person, so they meet there too. There are eight parts for each part of the trip table that a task reads,
+    so what a task holds does not grow with the table.
     """
-    metres = tables.trips(spark, data_dir).dropDuplicates(["scenario", "trip_id"]).select(
-        "scenario", "person", mode_group(F.col("person"), F.col("longest_distance_mode"), cfg).alias("mode"),
-        F.col("traveled_distance").cast("long").alias("metres")).filter("mode IS NOT NULL").groupBy("scenario", "person", "mode").agg(
-        F.sum("metres").alias("metres"))
-    main = metres.groupBy("scenario", "person").agg(F.min(F.struct((-F.col("metres")).alias("metres"), "mode")).getField("mode").alias("mode"))
-    persons = _persons(spark, data_dir).select("scenario", "person", council_name(F.col("regional_council_simplified"), cfg).alias("region")).join(
-        main, ["scenario", "person"], "left")
-    is_base = F.col("scenario") == base
-    both = persons.groupBy("person").agg(F.max(F.when(is_base, F.struct("region", F.col("mode").alias("base_mode")))).alias("before"),
-                                         F.collect_list(F.when(~is_base, F.struct("scenario", "mode"))).alias("others"))
-    return both.filter("before IS NOT NULL").select("before.*", F.inline("others")).groupBy(
-        "scenario", "region", "base_mode", "mode").agg(F.count(F.lit(1)).alias("persons"))
+    groups = sorted({*cfg.mode_groups.values(), "freight"})
+    trips = tables.trips(spark, data_dir).select(
+        "scenario", "person", "trip_id",
+        F.array_position(F.array(*map(F.lit, groups)), mode_group(F.col("person"), F.col("longest_distance_mode"), cfg)).alias("mode"),
+        F.col("traveled_distance").cast("long").alias("metres"))
+    persons = tables.persons(spark, data_dir, needed=("person_id",)).select(
+        "scenario", F.col("person_id").cast("string").alias("person"), F.col("regional_council_simplified").alias("council"))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * trips.rdd.getNumPartitions())
+    rows = trips.unionByName(persons, allowMissingColumns=True).repartition(parts, "person").dropDuplicates(["scenario", "person", "trip_id"])
+    days = rows.groupBy("scenario", "person").agg(
+        F.max("council").alias("council"), *[F.sum(F.when(F.col("mode") == n, F.col("metres"))).alias(f"metres_{n}") for n, _ in enumerate(groups, 1)])
+    main = F.array_min(F.array(*[F.when(F.col(f"metres_{n}").isNotNull(), F.struct((-F.col(f"metres_{n}")).alias("metres"), F.lit(g).alias("mode")))
+                                 for n, g in enumerate(groups, 1)])).getField("mode")
+    before = F.max(F.when(F.col("scenario") == base, F.struct("council", F.col("mode").alias("base_mode")))).over(Window.partitionBy("person"))
+    both = days.filter("council IS NOT NULL").select("scenario", "person", "council", main.alias("mode")).withColumn("before", before).filter(
+        (F.col("scenario") != base) & F.col("before").isNotNull())
+    return both.groupBy("scenario", council_name(F.col("before.council"), cfg).alias("region"), "before.base_mode", "mode").agg(
+        F.count(F.lit(1)).alias("persons"))
 
 
 MODE_SHIFT_SQL = """

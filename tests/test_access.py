@@ -85,6 +85,13 @@ def test_main_modes(spark, folder):
                     ("future", "Northland Region", None, None): 1, ("future", None, None, None): 1}
 
 
+def test_main_modes_gather_trips_once(spark, folder, capsys):
+    access.mode_shift(spark, folder([])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2 and "SortAggregate" not in plan
+    assert "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning"):]  # trips are not held where they are read
+
+
 def test_no_rows(spark, folder):
     empty = folder([])
     assert [f(spark, empty).count() for f in (access.reachable_jobs, access.daytime_population, access.mode_shift)] == [0, 0, 0]
