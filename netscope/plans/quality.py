@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType, TimestampType
 
 from netscope.config import DEFAULT, HOUR_COLUMNS, ReportConfig
 from netscope.functions.regions import council_name
@@ -65,23 +66,41 @@ def scan_scenarios(spark: SparkSession, data_dir: str,
         "table", "scenario", F.coalesce(F.try_element_at("found", F.col("table")), F.lit(0)).cast("long").alias("rows"))
 
 
+def _row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's values, each as text behind its length: rows share it when all columns are equal.
+
+    Nulls equal nulls, NaN equals NaN and -0.0 equals 0.0, as in grouping by the columns themselves.
+    """
+    values = []
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (FloatType, DoubleType)):
+            value = value + F.lit(0.0)
+        elif isinstance(field.dataType, TimestampType):
+            value = F.unix_micros(value)  # as text, an hour comes twice when summer time ends
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(value, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        text = value.cast("string")
+        values.append(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct rows per input table and scenario (nulls equal nulls, NaN equals NaN).
 
-    Every table is grouped by all of its columns once (map-side combining removes local repeats
-    before the shuffle); the group sizes of all tables then go through one final aggregation per
-    (table, scenario). Rows that share an id but differ elsewhere are distinct.
+    Rows are compared by a digest of all their columns, so that no wide rows are shuffled; rows that
+    share an id but differ elsewhere are distinct. They are dealt out before they are grouped: as
+    most differ, grouping them where they are read would fill the memory and remove little. There are
+    four parts for each part that a task reads, so what a task holds does not grow with the tables.
     """
-    groups = None
+    rows = None
     for spec in tables.SCENARIO_TABLES:
         path = tables.table_path(data_dir, spec.name)
         raw = spark.read.schema(tables.stored_schema(spark, path)).parquet(path)
-        cols = [f"`{c}`" for c in raw.columns]
-        g = (raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-             .select(F.lit(spec.name).alias("table"), "scenario", "_n"))
-        groups = g if groups is None else groups.unionByName(g)
-    return groups.groupBy("table", "scenario").agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        r = raw.select(F.lit(spec.name).alias("table"), "scenario", _row_digest(raw).alias("digest"))
+        rows = r if rows is None else rows.unionByName(r)
+    return rows.repartition(4 * max(1, rows.rdd.getNumPartitions()), "digest").groupBy("table", "scenario", "digest").agg(F.count(F.lit(1)).alias("copies")).groupBy(
+        "table", "scenario").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def region_domains(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
